@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from graphloom.operators import clustering
-from graphloom.session import job_dir
+from graphloom.session import input_key, job_dir
 from graphloom.sources import sinks, tables
 
 ASSIGN_SQL = """
@@ -41,7 +41,7 @@ def centroid_distance_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_centroids_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read both inputs with their schemas, assign, write comma-separated text."""
-    out = out_dir or job_dir(spark, "kmeans_assign")
+    out = out_dir or job_dir(spark, "kmeans_assign", input_key(data_dir))
     sinks.write_delimited(nearest_centroids(spark, data_dir), out, sep=",")
     return sinks.read_delimited_output(
         spark, out, "point_id bigint, centroid_id int, distance double", ","

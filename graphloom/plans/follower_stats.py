@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphloom.functions.columns import format_tuple
 from graphloom.operators import degree, graph
-from graphloom.session import job_dir
+from graphloom.session import input_key, job_dir
 from graphloom.sources import catalog, sinks, staging, tables
 from graphloom.sources.edges import follow_edges
 
@@ -196,14 +196,14 @@ def follows_histogram_through_view(spark: SparkSession, data_dir: str) -> DataFr
 
 def follows_histogram_written_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the histogram as headerless tab-separated files, read it back."""
-    out = job_dir(spark, "degree_histogram_tsv")
+    out = job_dir(spark, "degree_histogram_tsv", input_key(data_dir))
     sinks.write_delimited(follows_degree_histogram(spark, data_dir), out, sep="\t")
     return sinks.read_delimited_output(spark, out, "degree bigint, num_users bigint", "\t")
 
 
 def follows_adjacency_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage adjacency lists as an intermediate (one folder per round), read back."""
-    base = job_dir(spark, "adjacency_stage")
+    base = job_dir(spark, "adjacency_stage", input_key(data_dir))
     return staging.stage_round(follows_adjacency_lists(spark, data_dir), base, 0)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators import relational
-from graphloom.session import job_dir
+from graphloom.session import input_key, job_dir
 from graphloom.sources import sinks, tables
 
 GROUP_SUM_SQL = "SELECT measure_key, sum(value) AS total FROM measurements GROUP BY measure_key"
@@ -36,7 +36,7 @@ def measurement_means_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     Doubles are written in Java's shortest round-tripping form, so reading
     back gives the same values bit for bit (NaN included).
     """
-    out = out_dir or job_dir(spark, "average_per_key")
+    out = out_dir or job_dir(spark, "average_per_key", input_key(data_dir))
     sinks.write_delimited(measurement_means(spark, data_dir), out, sep="\t")
     return sinks.read_delimited_output(spark, out, "measure_key int, avg_value double", "\t")
 

@@ -9,7 +9,7 @@ from graphloom.functions.columns import format_rank_line
 from graphloom.operators import graph, message_loop, pagerank
 from graphloom.plans.follower_stats import FOLLOW_EDGES_SQL, edges_of
 from graphloom.plans.weighted_jobs import weighted_edges_of
-from graphloom.session import job_dir
+from graphloom.session import input_key, job_dir
 from graphloom.sources import sinks, tables
 
 TRANSITION_WEIGHTS_SQL = f"""
@@ -82,7 +82,7 @@ def follows_pagerank_top30_report(spark: SparkSession, data_dir: str, out_dir: s
         "id", "rank", format_rank_line("id", "rank").alias("line")
     )
     top = top.coalesce(1).sortWithinPartitions(F.col("rank").desc(), F.col("id").asc())
-    out = out_dir or job_dir(spark, "pagerank_top30")
+    out = out_dir or job_dir(spark, "pagerank_top30", input_key(data_dir))
     sinks.write_lines(top, F.col("line"), out)
     return top
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphloom.functions.columns import join_names
 from graphloom.operators import relational
-from graphloom.session import job_dir
+from graphloom.session import input_key, job_dir
 from graphloom.sources import sinks, tables
 
 EMPLOYEE_DEPARTMENT_SQL = """
@@ -119,7 +119,7 @@ def employee_department_lines(spark: SparkSession, data_dir: str, out_dir: str |
     line = F.concat(
         F.coalesce("employee_name", F.lit("")), F.lit(" "), F.coalesce("department_name", F.lit(""))
     )
-    out = out_dir or job_dir(spark, "employee_department_lines")
+    out = out_dir or job_dir(spark, "employee_department_lines", input_key(data_dir))
     sinks.write_lines(pairs, line, out)
     return sinks.read_lines(spark, out)
 
@@ -133,7 +133,7 @@ def employee_department_job(spark: SparkSession, data_dir: str, out_dir: str | N
     pairs = _pairs(spark, data_dir, strategy="broadcast").select(
         F.col("name").alias("employee_name"), "department_name", "address"
     )
-    out = out_dir or job_dir(spark, "employee_department_job")
+    out = out_dir or job_dir(spark, "employee_department_job", input_key(data_dir))
     sinks.write_delimited(pairs, out, sep=",")
     return sinks.read_delimited_output(
         spark, out, "employee_name string, department_name string, address string", ","

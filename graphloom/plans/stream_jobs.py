@@ -7,21 +7,15 @@ stopped and counts nothing twice.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from graphloom.session import job_dir
+from graphloom.session import input_key, job_dir
 from graphloom.streaming import follower_counts, line_ingest
 
 
-def _key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 def streamed_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-degree histogram maintained while follows rows stream in."""
-    base = job_dir(spark, "stream_histogram", _key(data_dir))
+    base = job_dir(spark, "stream_histogram", input_key(data_dir))
     stream = follower_counts.follows_stream(spark, data_dir, "follows.parquet")
     follower_counts.run_follower_counts(stream, f"{base}/out", f"{base}/checkpoint", True)
     return follower_counts.read_histogram(spark, f"{base}/out")
@@ -29,7 +23,7 @@ def streamed_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_follower_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each follower's running edge count, upserted into a keyed table."""
-    base = job_dir(spark, "stream_degrees", _key(data_dir))
+    base = job_dir(spark, "stream_degrees", input_key(data_dir))
     stream = follower_counts.follows_stream(spark, data_dir, "follows.parquet")
     follower_counts.run_follower_counts(stream, f"{base}/out", f"{base}/checkpoint", False)
     return follower_counts.read_follower_table(spark, f"{base}/out")
@@ -37,7 +31,7 @@ def streamed_follower_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid follow lines ingested as a stream (bad lines quarantined)."""
-    base = job_dir(spark, "stream_ingest", _key(data_dir))
+    base = job_dir(spark, "stream_ingest", input_key(data_dir))
     stream = line_ingest.follow_lines_stream(spark, data_dir, "follow_lines.parquet")
     line_ingest.run_ingest(stream, f"{base}/out", f"{base}/checkpoint")
     return line_ingest.read_edges(spark, f"{base}/out").select("line_id", "id", "follower_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graphloom.operators import traversal
 from graphloom.operators.graph import chunked_adjacency_lists
 from graphloom.plans.follower_stats import FOLLOW_EDGES_SQL, edges_of
-from graphloom.session import job_dir
+from graphloom.session import input_key, job_dir
 from graphloom.sources import sinks, staging
 
 SEEDS_SQL = f"SELECT DISTINCT src AS id FROM ({FOLLOW_EDGES_SQL}) ORDER BY id LIMIT 2"
@@ -143,7 +143,7 @@ def follows_bfs_job(
     """
     edges = edges_of(spark, data_dir)
     seed_key = "default" if seeds is None else "-".join(str(int(s)) for s in sorted(seeds))
-    base = out_dir or job_dir(spark, "bfs_job", f"seeds={seed_key}-hops={max_hops}")
+    base = out_dir or job_dir(spark, "bfs_job", input_key(data_dir, seed_key, max_hops, max_chunk))
     lists_path = f"{base}/adjacency"
     rounds = f"{base}/rounds"
     last = staging.last_complete_round(spark, rounds)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -49,6 +50,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "graphloom", *parts])
 
 
+def input_key(*parts: object) -> str:
+    """A short stable name for a job's inputs and parameters.
+
+    Resumable jobs keep their rounds under it, so a rerun on the same input
+    continues and a run on other input starts afresh.
+    """
+    text = "\x1f".join(str(p).rstrip("/") for p in parts)
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, never used folder under the shared folder."""
     return job_dir(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
