@@ -24,6 +24,11 @@ from graphloom.operators.degree import out_degree
 # Distinct targets of one source that a single salt bucket may hold.
 DEFAULT_TARGETS_PER_BUCKET = 20_000
 
+# Distinct edge pairs per partition of the cached, pre-partitioned pair table
+# (about 100 MB of rows): enough work per task to hide task overhead, small
+# enough to fit any executor.
+PAIRS_PER_PARTITION = 4_000_000
+
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """``(id, following)``: each source's targets, ascending, repeats kept.
@@ -156,20 +161,24 @@ class SpreadEdges:
         weight of parallel edges); ``persist`` keeps both tables for repeated
         joins in iterative jobs.
         """
-        spark = edges.sparkSession
-        if num_partitions is None:
-            num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         aggs = [F.count(F.lit(1)).alias("mult")]
         aggs += [expr.alias(name) for name, expr in (pair_aggs or {}).items()]
         pairs = edges.groupBy("src", "dst").agg(*aggs)
         sources = pairs.groupBy(F.col("src").alias("id")).agg(
             F.sum("mult").alias("outdeg"),
+            F.count(F.lit(1)).alias("fanout"),
             F.ceil(F.count(F.lit(1)) / F.lit(targets_per_bucket))
             .cast("int")
             .alias("n_salt"),
         )
         if persist:
             sources = sources.persist()
+        if num_partitions is None:
+            if persist:
+                n_pairs = sources.agg(F.sum("fanout")).first()[0] or 0
+                num_partitions = max(1, -(-n_pairs // PAIRS_PER_PARTITION))
+            else:
+                num_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         extra = list((pair_aggs or {}).keys())
         salted = pairs.join(
             sources.select(F.col("id").alias("src"), "n_salt"), "src"
