@@ -58,6 +58,14 @@ PAGERANK_SQL = _rank_rounds_sql(10) + (
     "FROM r10 LEFT JOIN d ON d.id = r10.id"
 )
 
+PAGERANK_TOP30_SQL = (
+    f"SELECT id, rank FROM ({PAGERANK_SQL}) ORDER BY rank DESC, id ASC LIMIT 30"
+)
+
+PAGERANK_TOP30_LINES_SQL = (
+    f"SELECT id, rank, printf('%12d\t%.6f', id, rank) AS line FROM ({PAGERANK_TOP30_SQL})"
+)
+
 ONE_ROUND_SQL = _rank_rounds_sql(1) + "SELECT id, rank FROM r1"
 
 

@@ -8,18 +8,32 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graphloom import __version__
+
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Per local application, the temporary folder used when no checkpoint folder
+# is configured.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
-def _session_checkpoint_dir(spark: SparkSession) -> str | None:
+def _session_checkpoint_root(spark: SparkSession) -> str | None:
+    """The configured checkpoint root, stable across sessions.
+
+    ``spark.checkpoint.dir`` is used as given.  A folder set with
+    ``SparkContext.setCheckpointDir`` gets a per-context subfolder from Spark,
+    so its parent is the stable root.
+    """
+    value = spark.conf.get(_CHECKPOINT_KEY, None)
+    if value:
+        return value.rstrip("/")
     try:
         current = spark.sparkContext.getCheckpointDir()
     except Exception:  # Spark Connect sessions expose no SparkContext
         current = None
     if current:
-        return current
-    value = spark.conf.get(_CHECKPOINT_KEY, None)
-    return value or None
+        return current.rstrip("/").rsplit("/", 1)[0]
+    return None
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,18 +45,19 @@ def shared_dir(spark: SparkSession) -> str:
     loss of an executor.  A local-mode session without the setting (tests,
     notebooks) gets a fresh temporary folder.
     """
-    current = _session_checkpoint_dir(spark)
+    current = _session_checkpoint_root(spark)
     if current:
-        return current.rstrip("/")
+        return current
     master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise ValueError(
             "set spark.checkpoint.dir to a shared folder: iterative jobs stage "
             "their rounds there"
         )
-    folder = tempfile.mkdtemp(prefix="graphloom-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return _session_checkpoint_dir(spark).rstrip("/")
+    app = spark.conf.get("spark.app.id", "local")
+    if app not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="graphloom-")
+    return _LOCAL_FOLDERS[app]
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
@@ -56,7 +71,7 @@ def input_key(*parts: object) -> str:
     Resumable jobs keep their rounds under it, so a rerun on the same input
     continues and a run on other input starts afresh.
     """
-    text = "\x1f".join(str(p).rstrip("/") for p in parts)
+    text = "\x1f".join([__version__, *(str(p).rstrip("/") for p in parts)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 

@@ -50,6 +50,8 @@ CASES = [
     (wj.weighted_edges_with_handles, wj.EDGE_HANDLES_SQL),
     (rj.follows_pagerank, rj.PAGERANK_SQL),
     (rj.follows_one_rank_update, rj.ONE_ROUND_SQL),
+    (rj.follows_pagerank_top30, rj.PAGERANK_TOP30_SQL),
+    (rj.follows_pagerank_top30_report, rj.PAGERANK_TOP30_LINES_SQL),
     (rj.follows_inverse_degree_messages, rj.INVERSE_DEGREE_MESSAGES_SQL),
     (rj.follows_transition_weights, rj.TRANSITION_WEIGHTS_SQL),
     (rj.follows_vertex_table, rj.VERTEX_TABLE_SQL),
