@@ -102,9 +102,12 @@ def centroid_distances(points: DataFrame, centroids: DataFrame) -> DataFrame:
     return _repeat_copies(merged)
 
 
-def _assign_rows(pts: DataFrame, centroids: DataFrame) -> DataFrame | None:
+def _assign_rows(
+    pts: DataFrame, centroids: DataFrame, n_blocks: int | None = None
+) -> DataFrame | None:
     """``(point_id, x, y, centroid_id, distance)`` per point row, or ``None``."""
-    n_blocks = _block_count(centroids)
+    if n_blocks is None:
+        n_blocks = _block_count(centroids)
     if n_blocks == 0:
         return None
     blocks = F.broadcast(_blocks(centroids, n_blocks))
@@ -154,8 +157,9 @@ def train(points: DataFrame, centroids: DataFrame, rounds: int = 10) -> DataFram
     current = cut_lineage(
         centroids.select("centroid_id", "x", "y", F.lit(0).cast("bigint").alias("num_points"))
     )
+    n_blocks = _block_count(current)
     for _ in range(rounds):
-        rows = _assign_rows(pts, current.select("centroid_id", "x", "y"))
+        rows = _assign_rows(pts, current.select("centroid_id", "x", "y"), n_blocks)
         if rows is None:
             break
         means = rows.groupBy("centroid_id").agg(

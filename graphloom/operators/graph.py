@@ -164,6 +164,9 @@ class SpreadEdges:
         aggs = [F.count(F.lit(1)).alias("mult")]
         aggs += [expr.alias(name) for name, expr in (pair_aggs or {}).items()]
         pairs = edges.groupBy("src", "dst").agg(*aggs)
+        if persist:
+            # both tables below derive from the pairs: aggregate the edges once
+            pairs = pairs.persist()
         sources = pairs.groupBy(F.col("src").alias("id")).agg(
             F.sum("mult").alias("outdeg"),
             F.count(F.lit(1)).alias("fanout"),
@@ -192,6 +195,8 @@ class SpreadEdges:
         salted = salted.repartition(num_partitions, "src", "salt")
         if persist:
             salted = salted.persist()
+            salted.count()
+            pairs.unpersist()
         return cls(pairs=salted, sources=sources)
 
     def join_sources(self, values: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def message_loop(
                 cols.append(F.col(name))
         return df.select(*cols, where.alias(_ACTIVE))
 
-    state = cut_lineage(apply_update(vertices, initial_msg, F.lit(True)))
+    state = cut_lineage(apply_update(vertices, initial_msg, F.lit(True)), "vertex_program")
     for _ in range(max_iter):
         src_side = state.select(
             F.col("id").alias("src"),
@@ -88,13 +88,12 @@ def message_loop(
             .groupBy("id")
             .agg(merge(F.col(_MSG)).alias(_MSG))
         )
-        merged = cut_lineage(merged)
-        if merged.isEmpty():
-            break
         joined = state.drop(_ACTIVE).join(merged, "id", "left")
         state = cut_lineage(
-            apply_update(joined, F.col(_MSG), F.col(_MSG).isNotNull())
+            apply_update(joined, F.col(_MSG), F.col(_MSG).isNotNull()), "vertex_program"
         )
+        if state.where(F.col(_ACTIVE)).isEmpty():
+            break
     return state.drop(_ACTIVE)
 
 

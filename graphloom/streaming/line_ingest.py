@@ -11,7 +11,6 @@ ingested like any other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from graphloom.sources import tables
