@@ -33,6 +33,15 @@ def degree_histogram(edges: DataFrame) -> DataFrame:
     )
 
 
+def in_degree_histogram(edges: DataFrame) -> DataFrame:
+    """``(degree, num_users)``: how many targets have each in-degree.
+
+    The same two-level aggregation as :func:`degree_histogram` on reversed
+    edges; a celebrity target collapses in the partial aggregation.
+    """
+    return degree_histogram(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
 def histogram_of_counts(counts: DataFrame, count_col: str) -> DataFrame:
     """Histogram of an existing per-key count column."""
     return counts.groupBy(F.col(count_col).cast("bigint").alias("degree")).agg(

@@ -22,6 +22,12 @@ FROM (SELECT src, CAST(count(*) AS BIGINT) AS degree FROM ({FOLLOW_EDGES_SQL}) G
 GROUP BY degree
 """
 
+IN_DEGREE_HISTOGRAM_SQL = f"""
+SELECT degree, CAST(count(*) AS BIGINT) AS num_users
+FROM (SELECT dst, CAST(count(*) AS BIGINT) AS degree FROM ({FOLLOW_EDGES_SQL}) GROUP BY dst)
+GROUP BY degree
+"""
+
 OUT_DEGREE_SQL = f"""
 SELECT src AS id, CAST(count(*) AS BIGINT) AS degree FROM ({FOLLOW_EDGES_SQL}) GROUP BY src
 """
@@ -86,6 +92,11 @@ def follows_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return degree.degree_histogram(edges_of(spark, data_dir))
 
 
+def follows_in_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts have exactly d followers, for each d."""
+    return degree.in_degree_histogram(edges_of(spark, data_dir))
+
+
 def follows_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts each follower follows (repeats and self-loops count)."""
     return degree.out_degree(edges_of(spark, data_dir))

@@ -7,7 +7,8 @@ touched (update mode).  A ``foreachBatch`` sink then
 
 * appends those totals to a per-follower log, one folder per batch id; the
   keyed table is the latest total per follower, so a follower never has two
-  rows and a batch touches only its own followers;
+  rows and a batch writes only its own followers; every few batches the log
+  is folded into a snapshot, which bounds what later batches read;
 * turns the change of each touched follower (old total -> new total) into
   histogram moves (-1 at the old degree, +1 at the new) and writes the next
   version of the small degree histogram.
@@ -27,6 +28,10 @@ from pyspark.sql.utils import AnalysisException
 from graphloom.sources import tables
 
 LOG_SCHEMA = "follower_id bigint, degree bigint, batch bigint"
+
+# Every this many batches the follower log is folded into a snapshot, so a
+# batch reads one snapshot and a bounded tail of the log.
+COMPACT_EVERY = 16
 HIST_SCHEMA = "degree bigint, num_users bigint, version bigint"
 
 
@@ -60,14 +65,41 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _latest_snapshot(spark: SparkSession, target: str, before_batch: int | None) -> int | None:
+    """The newest complete snapshot batch (below ``before_batch``), if any."""
+    done = _read_or_empty(spark, f"{target}/snapshot_done", "batch bigint")
+    if before_batch is not None:
+        done = done.where(F.col("batch") < before_batch)
+    return done.agg(F.max("batch")).first()[0]
+
+
 def read_follower_table(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
-    """The keyed table ``(follower_id, degree)``: latest total per follower."""
+    """The keyed table ``(follower_id, degree)``: latest total per follower.
+
+    Reads the newest complete snapshot and only the log batches after it,
+    both selected by partition pruning.
+    """
     log = _read_or_empty(spark, f"{target}/log", LOG_SCHEMA)
     if before_batch is not None:
         log = log.where(F.col("batch") < before_batch)
+    snapshot = _latest_snapshot(spark, target, before_batch)
+    if snapshot is not None:
+        base = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/snapshot")
+        log = base.where(F.col("batch") == snapshot).unionByName(
+            log.where(F.col("batch") > snapshot)
+        )
     return log.groupBy("follower_id").agg(F.max_by("degree", "batch").alias("degree"))
 
 
+def _compact(spark: SparkSession, target: str, batch_id: int) -> None:
+    """Write the whole table as of ``batch_id`` as a snapshot, then mark it."""
+    table = read_follower_table(spark, target, before_batch=batch_id + 1)
+    table.write.mode("overwrite").parquet(f"{target}/snapshot/batch={batch_id}")
+    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
+        f"{target}/snapshot_done/batch={batch_id}"
+    )
+
+
 def read_histogram(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
     """``(degree, num_users)`` of the latest histogram version."""
     versions = _read_or_empty(spark, f"{target}/histogram", HIST_SCHEMA)
@@ -113,6 +145,8 @@ def _write_batch(updates: DataFrame, batch_id: int, target: str, with_histogram:
             f"{target}/histogram/version={batch_id}"
         )
     updates.write.mode("overwrite").parquet(f"{target}/log/batch={batch_id}")
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        _compact(spark, target, batch_id)
 
 
 def run_follower_counts(

@@ -23,6 +23,7 @@ from graphloom.plans import (
 CASES = [
     (fs.follows_degree_histogram, fs.DEGREE_HISTOGRAM_SQL),
     (fs.follows_out_degree, fs.OUT_DEGREE_SQL),
+    (fs.follows_in_degree_histogram, fs.IN_DEGREE_HISTOGRAM_SQL),
     (fs.follows_distinct_followers, fs.COUNT_DISTINCT_SOURCES_SQL),
     (fs.follows_profile, fs.GRAPH_PROFILE_SQL),
     (fs.follows_top_followers, fs.TOP_FOLLOWERS_SQL),

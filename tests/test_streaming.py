@@ -30,9 +30,10 @@ def move_in(spark, staged_path, folder, name):
     shutil.copy(part, f"{folder}/{name}")
 
 
-def test_histogram_and_upsert_survive_restart(spark, sf0001, tmp_path):
+def test_histogram_and_upsert_survive_restart(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(follower_counts, "COMPACT_EVERY", 3)
     follows = tables.follows(spark, sf0001)
-    staged = split_into_files(follows, str(tmp_path / "staged"), "follows", 4)
+    staged = split_into_files(follows, str(tmp_path / "staged"), "follows", 7)
     watched = tmp_path / "watched"
     watched.mkdir()
     target, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -41,7 +42,7 @@ def test_histogram_and_upsert_survive_restart(spark, sf0001, tmp_path):
     stream = follower_counts.follows_stream(spark, str(watched), max_files_per_trigger=1)
     follower_counts.run_follower_counts(stream, target, ckpt, with_histogram=True)
     # restart with the same checkpoint after more files land; nothing is counted twice
-    for k in range(2, 4):
+    for k in range(2, 7):
         move_in(spark, staged[k], str(watched), f"follows-{k}.parquet")
     stream = follower_counts.follows_stream(spark, str(watched), max_files_per_trigger=1)
     follower_counts.run_follower_counts(stream, target, ckpt, with_histogram=True)
