@@ -70,7 +70,7 @@ def test_group_avg_and_argmin(spark):
     assert (best["weight"], best["src"]) == (2.0, 3)
 
 
-def test_assign_fixture_with_tie(spark):
+def test_assign_small_case_with_tie(spark):
     pts = spark.createDataFrame(
         [(1, 0.0, 0.0), (2, 0.0, 2.0), (3, 10.0, 0.0), (4, 10.0, 2.0), (5, 5.0, 1.0), (6, None, 1.0)],
         "point_id bigint, x double, y double",
