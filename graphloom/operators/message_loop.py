@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.degree import out_degree, vertex_ids
 from graphloom.operators.shortest_paths import initial_distances
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, cut_lineage_counting
 
 Getter = Callable[[str], Column]
 
@@ -89,10 +89,12 @@ def message_loop(
             .agg(merge(F.col(_MSG)).alias(_MSG))
         )
         joined = state.drop(_ACTIVE).join(merged, "id", "left")
-        state = cut_lineage(
-            apply_update(joined, F.col(_MSG), F.col(_MSG).isNotNull()), "vertex_program"
+        state, receivers = cut_lineage_counting(
+            apply_update(joined, F.col(_MSG), F.col(_MSG).isNotNull()),
+            F.col(_ACTIVE),
+            "vertex_program",
         )
-        if state.where(F.col(_ACTIVE)).isEmpty():
+        if receivers == 0:
             break
     return state.drop(_ACTIVE)
 

@@ -21,7 +21,7 @@ from graphloom.operators.graph import (
     adjacency_lists,
     chunked_adjacency_lists,
 )
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage_counting
 
 DISTANCE = "int"
 
@@ -173,7 +173,7 @@ def bfs(
     spread = SpreadEdges.build(edges, targets_per_bucket=targets_per_bucket, persist=True)
     salts = spread.sources.select("id", "n_salt")
     try:
-        state = cut_lineage(
+        state, sending_count = cut_lineage_counting(
             seeds_in_graph(edges, seeds)
             .join(salts, "id", "left")
             .select(
@@ -182,12 +182,13 @@ def bfs(
                 F.lit(0).cast(DISTANCE).alias("distance"),
                 F.lit(True).alias("frontier"),
             ),
+            F.col("frontier") & (F.col("n_salt") > 0),
             "bfs",
         )
         for hop in range(1, max_hops + 1):
-            sending = state.where(F.col("frontier") & (F.col("n_salt") > 0)).select("id", "n_salt")
-            if sending.isEmpty():
+            if sending_count == 0:
                 break
+            sending = state.where(F.col("frontier") & (F.col("n_salt") > 0)).select("id", "n_salt")
             targets = spread.join_sources(sending).select(F.col("dst").alias("id")).distinct()
             new = (
                 targets.join(state.select("id"), "id", "left_anti")
@@ -199,8 +200,9 @@ def bfs(
                     F.lit(True).alias("frontier"),
                 )
             )
-            state = cut_lineage(
+            state, sending_count = cut_lineage_counting(
                 state.select("id", "n_salt", "distance", F.lit(False).alias("frontier")).unionByName(new),
+                F.col("frontier") & (F.col("n_salt") > 0),
                 "bfs",
             )
     finally:

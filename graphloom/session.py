@@ -6,7 +6,8 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from graphloom import __version__
 
@@ -93,3 +94,17 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cut_lineage_counting(df: DataFrame, flag: Column, name: str = "stage") -> tuple[DataFrame, int]:
+    """:func:`cut_lineage`, also returning how many written rows satisfy ``flag``.
+
+    The count is an observed metric of the write itself, so an iterative job
+    learns whether anything changed without running a second job.
+    """
+    observation = Observation(f"{name}-{uuid.uuid4().hex}")
+    measured = df.observe(observation, F.count_if(flag).alias("n"))
+    path = fresh_dir(df.sparkSession, name)
+    measured.write.parquet(path)
+    n = observation.get["n"] or 0
+    return df.sparkSession.read.schema(df.schema).parquet(path), int(n)
