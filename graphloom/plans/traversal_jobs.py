@@ -158,6 +158,8 @@ def follows_bfs_job(
         lists = spark.read.parquet(lists_path)
         state = staging.read_round(spark, rounds, last, BFS_STATE)
     for hop in range(last + 1, max_hops + 1):
+        if state.where("frontier").isEmpty():
+            break
         frontier = state.where("frontier").select("id", "distance")
         offers = traversal.offers_from_lists(frontier, lists).select("id").distinct()
         new = offers.join(state.select("id"), "id", "left_anti").select(
@@ -165,8 +167,6 @@ def follows_bfs_job(
         )
         nxt = state.select("id", "distance", F.lit(False).alias("frontier")).unionByName(new)
         state = staging.stage_round(nxt.select("id", F.col("distance").cast("int"), "frontier"), rounds, hop)
-        if state.where("frontier").isEmpty():
-            break
     result = state.select("id", F.col("distance").cast("int").alias("distance"))
     out = f"{base}/output"
     sinks.write_delimited(result, out, sep="\t")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,3 +203,21 @@ def test_top_k_ties_go_to_lower_id(spark):
     )
     got = [(r["id"], r["degree"]) for r in degree.top_sources(edges, 2).collect()]
     assert got == [(3, 2), (5, 2)]
+
+
+def test_jobs_resume_after_an_interrupted_round(spark, sf0001, tmp_path):
+    """A round whose completion marker is missing is redone; results agree."""
+    bfs_out = str(tmp_path / "bfs")
+    first = sorted(traversal_jobs.follows_bfs_job(spark, sf0001, out_dir=bfs_out).collect())
+    markers = sorted((tmp_path / "bfs" / "rounds" / "_complete").iterdir())
+    shutil.rmtree(markers[-1])
+    again = sorted(traversal_jobs.follows_bfs_job(spark, sf0001, out_dir=bfs_out).collect())
+    assert first == again == sorted(traversal.bfs(traversal_jobs.edges_of(spark, sf0001)).collect())
+
+    sssp_out = str(tmp_path / "sssp")
+    first = sorted(weighted_jobs.weighted_shortest_paths_job(spark, sf0001, out_dir=sssp_out).collect())
+    markers = sorted((tmp_path / "sssp" / "rounds" / "_complete").iterdir())
+    for marker in markers[len(markers) // 2:]:
+        shutil.rmtree(marker)
+    again = sorted(weighted_jobs.weighted_shortest_paths_job(spark, sf0001, out_dir=sssp_out).collect())
+    assert first == again
