@@ -39,15 +39,38 @@ def _vertex_state(spread: SpreadEdges, edges: DataFrame) -> DataFrame:
     )
 
 
+def _rank_round(spread: SpreadEdges, state: DataFrame, base: float, damping: float) -> DataFrame:
+    """One round: receivers take ``base + damping * sum of shares``."""
+    shares = state.where(F.col("outdeg") > 0).select(
+        "id", "n_salt", (F.col("rank") / F.col("outdeg")).alias("share")
+    )
+    received = (
+        spread.send(shares, "share")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.sum("msg").alias("msg"))
+    )
+    return state.join(received, "id", "left").select(
+        "id",
+        "outdeg",
+        "n_salt",
+        F.when(F.col("msg").isNotNull(), F.lit(base) + F.lit(damping) * F.col("msg"))
+        .otherwise(F.col("rank"))
+        .alias("rank"),
+    )
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     iterations: int = 10,
     targets_per_bucket: int = DEFAULT_TARGETS_PER_BUCKET,
+    steps_per_write: int = 2,
 ) -> DataFrame:
     """``(id, degree, rank)`` for every endpoint of ``edges`` after the rounds.
 
     ``degree`` is the out-degree (0 for sinks).  No edges: no rows.
+    ``steps_per_write`` rounds are planned together and written once; the
+    rounds in between share their shuffles through exchange reuse.
     """
     spread = SpreadEdges.build(
         edges, targets_per_bucket=targets_per_bucket, persist=True
@@ -62,27 +85,14 @@ def pagerank(
     state = cut_lineage(
         _vertex_state(spread, edges).withColumn("rank", F.lit(init))
     )
-    for _ in range(iterations):
-        shares = state.where(F.col("outdeg") > 0).select(
-            "id", "n_salt", (F.col("rank") / F.col("outdeg")).alias("share")
-        )
-        received = (
-            spread.send(shares, "share")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum("msg").alias("msg"))
-        )
-        nxt = state.join(received, "id", "left").select(
-            "id",
-            "outdeg",
-            "n_salt",
-            F.when(
-                F.col("msg").isNotNull(),
-                F.lit(base) + F.lit(damping) * F.col("msg"),
-            )
-            .otherwise(F.col("rank"))
-            .alias("rank"),
-        )
-        state = cut_lineage(nxt)
+    done = 0
+    while done < iterations:
+        steps = min(steps_per_write, iterations - done)
+        planned = state
+        for _ in range(steps):
+            planned = _rank_round(spread, planned, base, damping)
+        state = cut_lineage(planned, "rank")
+        done += steps
     spread.unpersist()
     return state.select("id", F.col("outdeg").alias("degree"), "rank")
 
