@@ -155,23 +155,42 @@ def relax_once(edges: DataFrame, seeds: Sequence[int] | None = None) -> DataFram
     )
 
 
+def _bfs_level(spread: SpreadEdges, salts: DataFrame, state: DataFrame, hop: int) -> DataFrame:
+    """The reached set after level ``hop``: new targets of the frontier join it."""
+    sending = state.where(F.col("frontier") & (F.col("n_salt") > 0)).select("id", "n_salt")
+    targets = spread.join_sources(sending).select(F.col("dst").alias("id")).distinct()
+    new = (
+        targets.join(state.select("id"), "id", "left_anti")
+        .join(salts, "id", "left")
+        .select(
+            "id",
+            F.coalesce("n_salt", F.lit(0)).alias("n_salt"),
+            F.lit(hop).cast(DISTANCE).alias("distance"),
+            F.lit(True).alias("frontier"),
+        )
+    )
+    return state.select("id", "n_salt", "distance", F.lit(False).alias("frontier")).unionByName(new)
+
+
 def bfs(
     edges: DataFrame,
     seeds: Sequence[int] | None = None,
     max_hops: int = 5,
     targets_per_bucket: int = DEFAULT_TARGETS_PER_BUCKET,
+    steps_per_write: int = 2,
 ) -> DataFrame:
     """``(id, distance)`` for every vertex at most ``max_hops`` from a seed.
 
-    Level-synchronous: round k joins the vertices first reached in round
+    Level-synchronous: level k joins the vertices first reached at level
     k - 1 (the frontier) to their salted, cached out-edge pairs, keeps the
-    targets not reached before, and gives them distance k.  The reached set
-    is written under the shared folder after every round (one job per
-    round), so a lost executor costs one round and plans do not grow.
+    targets not reached before, and gives them distance k.  ``steps_per_write``
+    levels are planned together and the reached set is then written under the
+    shared folder, so a lost executor costs little and plans do not grow.
     Unreached vertices have no row; reached sinks do.
     """
     spread = SpreadEdges.build(edges, targets_per_bucket=targets_per_bucket, persist=True)
     salts = spread.sources.select("id", "n_salt")
+    can_send = F.col("frontier") & (F.col("n_salt") > 0)
     try:
         state, sending_count = cut_lineage_counting(
             seeds_in_graph(edges, seeds)
@@ -182,29 +201,17 @@ def bfs(
                 F.lit(0).cast(DISTANCE).alias("distance"),
                 F.lit(True).alias("frontier"),
             ),
-            F.col("frontier") & (F.col("n_salt") > 0),
+            can_send,
             "bfs",
         )
-        for hop in range(1, max_hops + 1):
-            if sending_count == 0:
-                break
-            sending = state.where(F.col("frontier") & (F.col("n_salt") > 0)).select("id", "n_salt")
-            targets = spread.join_sources(sending).select(F.col("dst").alias("id")).distinct()
-            new = (
-                targets.join(state.select("id"), "id", "left_anti")
-                .join(salts, "id", "left")
-                .select(
-                    "id",
-                    F.coalesce("n_salt", F.lit(0)).alias("n_salt"),
-                    F.lit(hop).cast(DISTANCE).alias("distance"),
-                    F.lit(True).alias("frontier"),
-                )
-            )
-            state, sending_count = cut_lineage_counting(
-                state.select("id", "n_salt", "distance", F.lit(False).alias("frontier")).unionByName(new),
-                F.col("frontier") & (F.col("n_salt") > 0),
-                "bfs",
-            )
+        hop = 0
+        while hop < max_hops and sending_count > 0:
+            steps = min(steps_per_write, max_hops - hop)
+            planned = state
+            for _ in range(steps):
+                hop += 1
+                planned = _bfs_level(spread, salts, planned, hop)
+            state, sending_count = cut_lineage_counting(planned, can_send, "bfs")
     finally:
         spread.unpersist()
     return state.select("id", "distance")

@@ -115,7 +115,11 @@ def _write_batch(updates: DataFrame, batch_id: int, target: str, with_histogram:
     spark = updates.sparkSession
     updates = updates.select("follower_id", F.col("degree").cast("bigint").alias("degree"))
     if with_histogram:
-        before = read_follower_table(spark, target, before_batch=batch_id)
+        # previous totals of this batch's followers only; the semi-join is
+        # pushed below the latest-total aggregation onto the log rows
+        before = read_follower_table(spark, target, before_batch=batch_id).join(
+            updates.select("follower_id"), "follower_id", "left_semi"
+        )
         touched = updates.join(
             before.withColumnRenamed("degree", "old"), "follower_id", "left"
         )
