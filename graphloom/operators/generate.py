@@ -1,0 +1,75 @@
+"""Random graphs with log-normal out-degrees.
+
+Vertex ids are ``0 .. n-1``.  Each vertex draws its out-degree as
+``floor(exp(mu + sigma * Z))`` with ``Z`` standard normal and draws again
+until the degree is below ``n``; targets are picked uniformly with
+replacement and every edge weighs 1.0.
+
+Every random number is a hash of ``(seed, vertex, draw number, slot)``, so
+the graph does not depend on how Spark partitions the work.  Redraws run as
+a loop over the vertices still rejected, each pass one job, until none is
+left: no attempt limit, and the rejected set shrinks geometrically.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from graphloom.session import cut_lineage_counting
+
+_MANTISSA = 2**53
+
+
+def _uniform(seed: int, *parts: Column) -> Column:
+    """A uniform double in [0, 1) from a hash of the seed and ``parts``."""
+    h = F.xxhash64(F.lit(seed), *parts)
+    return F.pmod(h, F.lit(_MANTISSA)).cast("double") / F.lit(float(_MANTISSA))
+
+
+def _normal(seed: int, vertex: Column, draw: Column) -> Column:
+    """A standard normal draw (Box-Muller) for ``(vertex, draw)``."""
+    u1 = F.lit(1.0) - _uniform(seed, vertex, draw, F.lit(0))
+    u2 = _uniform(seed, vertex, draw, F.lit(1))
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+def lognormal_degrees(
+    spark: SparkSession, n: int, mu: float = 4.0, sigma: float = 1.3, seed: int = 42
+) -> DataFrame:
+    """``(id, degree)`` for vertices ``0 .. n-1``, every degree below ``n``."""
+    pending = spark.range(n).select(F.col("id"), F.lit(0).alias("draw"))
+    accepted = None
+    while True:
+        z = _normal(seed, F.col("id"), F.col("draw"))
+        degree = F.floor(F.exp(F.lit(mu) + F.lit(sigma) * z)).cast("bigint")
+        drawn, rejected = cut_lineage_counting(
+            pending.select("id", "draw", degree.alias("degree")),
+            F.col("degree") >= F.lit(n),
+            "lognormal_draws",
+        )
+        good = drawn.where(F.col("degree") < F.lit(n)).select("id", "degree")
+        accepted = good if accepted is None else accepted.unionByName(good)
+        if rejected == 0:
+            return accepted
+        pending = drawn.where(F.col("degree") >= F.lit(n)).select(
+            "id", (F.col("draw") + 1).alias("draw")
+        )
+
+
+def lognormal_graph(
+    spark: SparkSession, n: int, mu: float = 4.0, sigma: float = 1.3, seed: int = 42
+) -> DataFrame:
+    """``(src, dst, weight)`` edges of a random graph on ``n`` vertices.
+
+    Degree-0 vertices are dropped before the explode (``sequence(1, 0)``
+    would count downwards); each vertex's targets come from its own hashes.
+    """
+    degrees = lognormal_degrees(spark, n, mu, sigma, seed).where(F.col("degree") > 0)
+    slots = degrees.select(
+        F.col("id").alias("src"), F.explode(F.sequence(F.lit(1), F.col("degree"))).alias("k")
+    )
+    target = F.pmod(F.xxhash64(F.lit(seed), F.col("src"), F.col("k"), F.lit(2)), F.lit(n))
+    return slots.select("src", target.alias("dst"), F.lit(1.0).alias("weight"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.columns import format_rank_line
-from graphloom.operators import graph, message_loop, pagerank
+from graphloom.operators import generate, graph, message_loop, pagerank
 from graphloom.plans.follower_stats import FOLLOW_EDGES_SQL, edges_of
 from graphloom.plans.weighted_jobs import weighted_edges_of
 from graphloom.session import input_key, job_dir
@@ -128,3 +128,13 @@ def vertex_programs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("weighted_edges").alias("graph"), "id", F.col("distance").alias("value")
     )
     return ranks.unionByName(dists)
+
+
+def generated_graph_like_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A log-normal random graph with as many vertices as there are accounts.
+
+    Useful as a synthetic stand-in with the same vertex count as the real
+    graph (for sizing and timing traversal jobs); ids are ``0 .. n-1``.
+    """
+    n = tables.accounts(spark, data_dir).count()
+    return generate.lognormal_graph(spark, n)

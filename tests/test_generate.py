@@ -1,0 +1,33 @@
+"""The log-normal generator: bounded degrees, determinism across partitionings."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from graphloom.operators import generate
+
+
+def test_degrees_below_n_and_plausible(spark):
+    degrees = generate.lognormal_degrees(spark, 100)
+    rows = degrees.collect()
+    assert sorted(r["id"] for r in rows) == list(range(100))
+    assert all(0 <= r["degree"] < 100 for r in rows)
+    big = generate.lognormal_degrees(spark, 2_000_000, mu=1.0, sigma=0.5)
+    mean_log = big.where("degree > 0").agg(F.avg(F.log(F.col("degree") + 0.5))).first()[0]
+    assert abs(mean_log - 1.0) < 0.1
+
+
+def test_graph_independent_of_partitioning(spark):
+    a = sorted(generate.lognormal_graph(spark, 60, seed=7).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = sorted(generate.lognormal_graph(spark, 60, seed=7).repartition(5).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b
+    assert all(0 <= r["dst"] < 60 and r["weight"] == 1.0 for r in a)
+    degrees = {}
+    for r in a:
+        degrees[r["src"]] = degrees.get(r["src"], 0) + 1
+    want = {r["id"]: r["degree"] for r in generate.lognormal_degrees(spark, 60, seed=7).collect() if r["degree"] > 0}
+    assert degrees == want
