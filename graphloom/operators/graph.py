@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators.degree import out_degree
@@ -24,10 +24,14 @@ from graphloom.operators.degree import out_degree
 # Distinct targets of one source that a single salt bucket may hold.
 DEFAULT_TARGETS_PER_BUCKET = 20_000
 
-# Distinct edge pairs per partition of the cached, pre-partitioned pair table
-# (about 100 MB of rows): enough work per task to hide task overhead, small
-# enough to fit any executor.
-PAIRS_PER_PARTITION = 4_000_000
+# Edges per partition of the cached, pre-partitioned edge table (about 25 MB
+# of rows): enough work per task to hide task overhead, small enough to fit
+# any executor.
+PAIRS_PER_PARTITION = 1_000_000
+
+# At most this many sources are split into salt buckets; the split-source
+# table is therefore small enough to broadcast whatever the graph's size.
+MAX_SPLIT_SOURCES = 100_000
 
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
@@ -133,11 +137,24 @@ def vertex_table(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def _pair_partitions(spark: SparkSession, n_pairs: int) -> int:
+    """Partitions for ``n_pairs`` cached edges: one when they fit in one,
+    else a whole number of waves over the cluster's cores."""
+    n = max(1, -(-n_pairs // PAIRS_PER_PARTITION))
+    if n == 1:
+        return 1
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        cores = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return -(-n // cores) * cores
+
+
 @dataclass
 class SpreadEdges:
-    """Distinct edges with multiplicity, their sources split into salt buckets.
+    """Edges with a multiplicity, their sources split into salt buckets.
 
-    ``pairs``: ``(src, salt, dst, mult)``, hash-partitioned on
+    ``pairs``: ``(src, salt, dst, mult, ...)``, hash-partitioned on
     ``(src, salt)``; when persisted, joins on that key reuse the layout and
     never shuffle the edges again.
     ``sources``: ``(id, outdeg, n_salt)``, one row per source.
@@ -145,6 +162,7 @@ class SpreadEdges:
 
     pairs: DataFrame
     sources: DataFrame
+    cached: tuple[DataFrame, ...] = ()
 
     @classmethod
     def build(
@@ -153,51 +171,57 @@ class SpreadEdges:
         targets_per_bucket: int = DEFAULT_TARGETS_PER_BUCKET,
         num_partitions: int | None = None,
         persist: bool = False,
-        pair_aggs: dict[str, Column] | None = None,
+        carry: tuple[str, ...] = (),
+        collapse: bool = False,
     ) -> "SpreadEdges":
-        """Spread ``edges``.
-
-        ``pair_aggs`` adds aggregates per distinct pair (for example the least
-        weight of parallel edges); ``persist`` keeps both tables for repeated
-        joins in iterative jobs.
+        """Spread ``edges``, keeping the edge columns named in ``carry``.
+
+        With ``collapse`` repeated edges become one pair with a multiplicity
+        (and ``carry`` columns must then be aggregated by the caller first);
+        without it every edge is kept with multiplicity 1, which avoids an
+        aggregation over all edges when repeats are rare.  ``persist`` keeps
+        the tables for repeated joins in iterative jobs.
+
+        A source is split when it has more edges than a threshold of at
+        least ``targets_per_bucket`` that also grows with the graph, so that
+        at most ``MAX_SPLIT_SOURCES`` sources can exceed it.  That bound lets
+        the table of split sources be broadcast to the edges, which are then
+        shuffled only once, into their ``(src, salt)`` layout.
         """
-        aggs = [F.count(F.lit(1)).alias("mult")]
-        aggs += [expr.alias(name) for name, expr in (pair_aggs or {}).items()]
-        pairs = edges.groupBy("src", "dst").agg(*aggs)
-        if persist:
-            # both tables below derive from the pairs: aggregate the edges once
-            pairs = pairs.persist()
-        sources = pairs.groupBy(F.col("src").alias("id")).agg(
-            F.sum("mult").alias("outdeg"),
-            F.count(F.lit(1)).alias("fanout"),
-            F.ceil(F.count(F.lit(1)) / F.lit(targets_per_bucket))
-            .cast("int")
-            .alias("n_salt"),
+        if collapse:
+            pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+        else:
+            pairs = edges.select("src", "dst", F.lit(1).cast("bigint").alias("mult"), *carry)
+        fanout = pairs.groupBy(F.col("src").alias("id")).agg(
+            F.sum("mult").alias("outdeg"), F.count(F.lit(1)).alias("fanout")
         )
         if persist:
-            sources = sources.persist()
-        if num_partitions is None:
-            if persist:
-                n_pairs = sources.agg(F.sum("fanout")).first()[0] or 0
-                num_partitions = max(1, -(-n_pairs // PAIRS_PER_PARTITION))
-            else:
-                num_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        extra = list((pair_aggs or {}).keys())
-        salted = pairs.join(
-            sources.select(F.col("id").alias("src"), "n_salt"), "src"
-        ).select(
+            fanout = fanout.persist()
+        n_pairs = fanout.agg(F.sum("fanout")).first()[0] or 0
+        threshold = max(targets_per_bucket, -(-n_pairs // MAX_SPLIT_SOURCES))
+        salts = F.when(
+            F.col("fanout") > F.lit(threshold),
+            F.ceil(F.col("fanout") / F.lit(threshold)).cast("int"),
+        ).otherwise(F.lit(1))
+        sources = fanout.select("id", "outdeg", salts.alias("n_salt"))
+        split = sources.where(F.col("n_salt") > 1).select(
+            F.col("id").alias("src"), F.col("n_salt").alias("_n")
+        )
+        salted = pairs.join(F.broadcast(split), "src", "left").select(
             "src",
-            F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"),
+            F.pmod(F.xxhash64("dst"), F.coalesce(F.col("_n"), F.lit(1))).cast("int").alias("salt"),
             "dst",
             "mult",
-            *extra,
+            *([] if collapse else list(carry)),
         )
+        if num_partitions is None:
+            num_partitions = _pair_partitions(edges.sparkSession, n_pairs)
         salted = salted.repartition(num_partitions, "src", "salt")
-        if persist:
-            salted = salted.persist()
-            salted.count()
-            pairs.unpersist()
-        return cls(pairs=salted, sources=sources)
+        if not persist:
+            return cls(pairs=salted, sources=sources)
+        salted = salted.persist()
+        salted.count()
+        return cls(pairs=salted, sources=sources, cached=(salted, fanout))
 
     def join_sources(self, values: DataFrame) -> DataFrame:
         """Join per-source rows ``(id, n_salt, ...)`` to their out-edge pairs.
@@ -212,7 +236,9 @@ class SpreadEdges:
             F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
             *value_cols,
         )
-        return fanned.join(self.pairs, ["src", "salt"])
+        # build the hash table on the vertex-sized side; the cached pairs keep
+        # their layout and are neither shuffled nor sorted
+        return fanned.hint("shuffle_hash").join(self.pairs, ["src", "salt"])
 
     def send(self, values: DataFrame, value_col: str) -> DataFrame:
         """Send each source's ``value_col`` along its edges, times multiplicity.
@@ -224,8 +250,8 @@ class SpreadEdges:
         )
 
     def unpersist(self) -> None:
-        self.pairs.unpersist()
-        self.sources.unpersist()
+        for df in self.cached:
+            df.unpersist()
 
 
 def inverse_degree_messages(edges: DataFrame) -> DataFrame:

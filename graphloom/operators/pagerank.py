@@ -64,13 +64,14 @@ def pagerank(
     damping: float = 0.85,
     iterations: int = 10,
     targets_per_bucket: int = DEFAULT_TARGETS_PER_BUCKET,
-    steps_per_write: int = 2,
+    steps_per_write: int = 1,
 ) -> DataFrame:
     """``(id, degree, rank)`` for every endpoint of ``edges`` after the rounds.
 
     ``degree`` is the out-degree (0 for sinks).  No edges: no rows.
-    ``steps_per_write`` rounds are planned together and written once; the
-    rounds in between share their shuffles through exchange reuse.
+    ``steps_per_write`` rounds can be planned together and written once;
+    every round touches all edges, so on large graphs one round per write is
+    faster (a planned-through round would be partly recomputed).
     """
     spread = SpreadEdges.build(
         edges, targets_per_bucket=targets_per_bucket, persist=True
