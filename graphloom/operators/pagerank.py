@@ -10,10 +10,12 @@ Not the textbook PageRank, so no library version can stand in:
 * a vertex with no in-edge receives nothing and keeps ``init``;
 * rank held by sinks is not passed on and nothing is renormalized.
 
-Each round is one join of per-source shares to the spread edge pairs (which
-stay partitioned and cached across rounds, so only the vertex-sized side is
+Each round is one join of per-source shares to the spread edges (which stay
+partitioned and cached across rounds, so only the vertex-sized side is
 shuffled), one partially-combined sum per target, and one join back to the
-vertex table.  The vertex state is checkpointed every round, which keeps the
+vertex table.  Edges are deliberately not laid out by target: a celebrity
+followed by a third of all accounts would then sit in one partition, while
+partial sums keep it to one row per task.  The vertex state is checkpointed every round, which keeps the
 plan from growing and survives the loss of an executor.
 """
 
@@ -26,7 +28,7 @@ from graphloom.operators.graph import DEFAULT_TARGETS_PER_BUCKET, SpreadEdges
 from graphloom.session import cut_lineage
 
 
-def _vertex_state(spread: SpreadEdges, edges: DataFrame) -> DataFrame:
+def _vertex_state(spread: SpreadEdges) -> DataFrame:
     """``(id, outdeg, n_salt)`` for every endpoint; sinks get 0 and 1."""
     targets = spread.pairs.select(F.col("dst").alias("id")).distinct()
     return (
@@ -84,7 +86,7 @@ def pagerank(
     init = 1.0 / n_sources
     base = (1.0 - damping) * init
     state = cut_lineage(
-        _vertex_state(spread, edges).withColumn("rank", F.lit(init))
+        _vertex_state(spread).withColumn("rank", F.lit(init))
     )
     done = 0
     while done < iterations:
