@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import degree, message_loop, pagerank, shortest_paths, traversal
 from graphloom.operators.graph import adjacency_lists, chunked_adjacency_lists
-from graphloom.plans import traversal_jobs, weighted_jobs
+from graphloom.plans import rank_jobs, traversal_jobs, weighted_jobs
 from graphloom.sources.edges import weighted_graph_edges
 from graphloom.sources import tables
 
@@ -221,3 +221,13 @@ def test_jobs_resume_after_an_interrupted_round(spark, sf0001, tmp_path):
         shutil.rmtree(marker)
     again = sorted(weighted_jobs.weighted_shortest_paths_job(spark, sf0001, out_dir=sssp_out).collect())
     assert first == again
+
+
+def test_vertex_programs_on_tables_equal_direct_jobs(spark, sf0001):
+    looped = {(r["graph"], r["id"]): r["value"] for r in rank_jobs.vertex_programs(spark, sf0001).collect()}
+    ranks = {r["id"]: r["rank"] for r in rank_jobs.follows_pagerank(spark, sf0001).collect()}
+    dists = {r["id"]: r["distance"] for r in weighted_jobs.weighted_shortest_paths(spark, sf0001).collect()}
+    assert {k[1] for k in looped if k[0] == "follows"} == set(ranks)
+    for v, rank in ranks.items():
+        assert looped[("follows", v)] == pytest.approx(rank, rel=1e-12)
+    assert {v: looped[("weighted_edges", v)] for v in dists} == dists
