@@ -23,9 +23,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
 from graphloom.sources import tables
+from graphloom.sources.staging import ensure_partitioned
 
 LOG_SCHEMA = "follower_id bigint, degree bigint, batch bigint"
 
@@ -58,22 +57,32 @@ def follower_totals(stream: DataFrame) -> DataFrame:
     return edges.groupBy("follower_id").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def _prepare(spark: SparkSession, target: str) -> None:
+    """Create the output folders, so that reading them never fails."""
+    ensure_partitioned(spark, f"{target}/log", "follower_id bigint, degree bigint", "batch")
+    ensure_partitioned(spark, f"{target}/snapshot", "follower_id bigint, degree bigint", "batch")
+    ensure_partitioned(spark, f"{target}/snapshot_done", "seen boolean", "batch")
+    ensure_partitioned(spark, f"{target}/histogram", "degree bigint, num_users bigint", "version")
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _latest_snapshot(spark: SparkSession, target: str, before_batch: int | None) -> int | None:
     """The newest complete snapshot batch (below ``before_batch``), if any."""
-    done = _read_or_empty(spark, f"{target}/snapshot_done", "batch bigint")
+    done = _read_or_empty(spark, f"{target}/snapshot_done", "seen boolean, batch bigint")
     if before_batch is not None:
         done = done.where(F.col("batch") < before_batch)
     return done.agg(F.max("batch")).first()[0]
 
 
 def read_follower_table(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
+    _prepare(spark, target)
+    return _follower_table(spark, target, before_batch)
+
+
+def _follower_table(spark: SparkSession, target: str, before_batch: int | None) -> DataFrame:
     """The keyed table ``(follower_id, degree)``: latest total per follower.
 
     Reads the newest complete snapshot and only the log batches after it,
@@ -93,15 +102,20 @@ def read_follower_table(spark: SparkSession, target: str, before_batch: int | No
 
 def _compact(spark: SparkSession, target: str, batch_id: int) -> None:
     """Write the whole table as of ``batch_id`` as a snapshot, then mark it."""
-    table = read_follower_table(spark, target, before_batch=batch_id + 1)
+    table = _follower_table(spark, target, batch_id + 1)
     table.write.mode("overwrite").parquet(f"{target}/snapshot/batch={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
+    spark.createDataFrame([(True,)], "seen boolean").write.mode("overwrite").parquet(
         f"{target}/snapshot_done/batch={batch_id}"
     )
 
 
 def read_histogram(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
     """``(degree, num_users)`` of the latest histogram version."""
+    _prepare(spark, target)
+    return _histogram(spark, target, before_batch)
+
+
+def _histogram(spark: SparkSession, target: str, before_batch: int | None) -> DataFrame:
     versions = _read_or_empty(spark, f"{target}/histogram", HIST_SCHEMA)
     if before_batch is not None:
         versions = versions.where(F.col("version") < before_batch)
@@ -117,7 +131,7 @@ def _write_batch(updates: DataFrame, batch_id: int, target: str, with_histogram:
     if with_histogram:
         # previous totals of this batch's followers only; the semi-join is
         # pushed below the latest-total aggregation onto the log rows
-        before = read_follower_table(spark, target, before_batch=batch_id).join(
+        before = _follower_table(spark, target, batch_id).join(
             updates.select("follower_id"), "follower_id", "left_semi"
         )
         touched = updates.join(
@@ -134,7 +148,7 @@ def _write_batch(updates: DataFrame, batch_id: int, target: str, with_histogram:
         deltas = moves.groupBy(F.col("m.degree").alias("degree")).agg(
             F.sum("m.delta").alias("delta")
         )
-        previous = read_histogram(spark, target, before_batch=batch_id)
+        previous = _histogram(spark, target, batch_id)
         merged = (
             previous.join(deltas, "degree", "full")
             .select(
@@ -157,6 +171,7 @@ def run_follower_counts(
     stream: DataFrame, target: str, checkpoint: str, with_histogram: bool
 ) -> None:
     """Run the stream until every available file is processed, then stop."""
+    _prepare(stream.sparkSession, target)
     query = (
         follower_totals(stream)
         .writeStream.outputMode("update")

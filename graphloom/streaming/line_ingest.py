@@ -11,9 +11,8 @@ ingested like any other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
-
 from graphloom.sources import tables
+from graphloom.sources.staging import ensure_partitioned
 from graphloom.sources.delimited import FOLLOW_FIELDS, parse_fields, valid_follow_line
 
 EDGE_SCHEMA = "line_id bigint, id bigint, follower_id bigint"
@@ -48,6 +47,7 @@ def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 def run_ingest(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Ingest every available line, then stop."""
+    _prepare(stream.sparkSession, target)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: _write_batch(df, batch_id, target))
@@ -57,16 +57,17 @@ def run_ingest(stream: DataFrame, target: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _prepare(spark: SparkSession, target: str) -> None:
+    """Create both tables' folders, so that reading them never fails."""
+    ensure_partitioned(spark, f"{target}/edges", EDGE_SCHEMA, "batch")
+    ensure_partitioned(spark, f"{target}/quarantine", QUARANTINE_SCHEMA, "batch")
 
 
 def read_edges(spark: SparkSession, target: str) -> DataFrame:
-    return _read(spark, f"{target}/edges", EDGE_SCHEMA)
+    _prepare(spark, target)
+    return spark.read.schema(EDGE_SCHEMA).parquet(f"{target}/edges")
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return _read(spark, f"{target}/quarantine", QUARANTINE_SCHEMA)
+    _prepare(spark, target)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{target}/quarantine")
