@@ -42,13 +42,6 @@ def in_degree_histogram(edges: DataFrame) -> DataFrame:
     return degree_histogram(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def histogram_of_counts(counts: DataFrame, count_col: str) -> DataFrame:
-    """Histogram of an existing per-key count column."""
-    return counts.groupBy(F.col(count_col).cast("bigint").alias("degree")).agg(
-        _rows().alias("num_users")
-    )
-
-
 def count_distinct_sources(edges: DataFrame) -> DataFrame:
     """One row ``n``: the number of distinct sources (0 without edges)."""
     return edges.agg(F.count_distinct("src").alias("n"))
