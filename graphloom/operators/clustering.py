@@ -7,9 +7,12 @@ is squared Euclidean, ties go to the lower centroid id.
 The centroid set is small next to the points, but its size is checked, not
 assumed: up to ``CENTROIDS_PER_BLOCK`` centroids travel as one broadcast
 array and every point is scored against it in a narrow, shuffle-free map.
-Larger sets are cut into blocks of that size; each point is scored against
-every block and the per-block winners are reduced with ``min``.  No
-cartesian product of raw rows is materialised in either case.
+Larger sets are cut into hash blocks of about half that size, which are
+never broadcast as a whole: each distinct point is copied once per block
+id, joined to its block by an ordinary equi-join (adaptive execution
+broadcasts only what is small at run time and splits large partitions),
+scored against that block's array, and the per-block winners are reduced
+with ``min``.  No centroid-per-point row is materialised.
 """
 
 from __future__ import annotations
@@ -56,8 +59,8 @@ def _blocks(centroids: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def _block_count(centroids: DataFrame) -> int:
-    """0 without centroids, 1 up to the block size, else about twice the
-    minimum number of blocks so hash-based packing never overfills one."""
+    """0 without centroids, 1 up to the block size, else twice the minimum
+    number of blocks, so that hash packing leaves blocks about half full."""
     n = centroids.count()
     if n == 0:
         return 0
@@ -66,6 +69,14 @@ def _block_count(centroids: DataFrame) -> int:
     return 2 * math.ceil(n / CENTROIDS_PER_BLOCK)
 
 
+def _per_block(points: DataFrame, centroids: DataFrame, n_blocks: int) -> DataFrame:
+    """Each point row once per block, next to that block's centroid array."""
+    fanned = points.withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    )
+    return fanned.join(_blocks(centroids, n_blocks), "_block")
+
+
 def _distinct_points(points: DataFrame) -> DataFrame:
     """``(point_id, x, y, copies)``: rows with one point id are copies."""
     return points.groupBy("point_id").agg(
@@ -88,12 +99,12 @@ def centroid_distances(points: DataFrame, centroids: DataFrame) -> DataFrame:
     if n_blocks == 0:
         schema = "point_id bigint, distances array<struct<distance:double,centroid_id:int>>"
         return points.sparkSession.createDataFrame([], schema)
-    blocks = F.broadcast(_blocks(centroids, n_blocks))
     if n_blocks == 1:
+        blocks = F.broadcast(_blocks(centroids, 1))
         return pts.join(blocks, how="inner").select(
             "point_id", F.array_sort(_scored(F.col("_cents"))).alias("distances")
         )
-    scored = _distinct_points(pts).join(blocks, how="inner").select(
+    scored = _per_block(_distinct_points(pts), centroids, n_blocks).select(
         "point_id", "copies", F.explode(_scored(F.col("_cents"))).alias("d")
     )
     merged = scored.groupBy("point_id", "copies").agg(
@@ -110,8 +121,8 @@ def _assign_rows(
         n_blocks = _block_count(centroids)
     if n_blocks == 0:
         return None
-    blocks = F.broadcast(_blocks(centroids, n_blocks))
     if n_blocks == 1:
+        blocks = F.broadcast(_blocks(centroids, 1))
         best = F.array_min(_scored(F.col("_cents")))
         return pts.join(blocks, how="inner").select(
             "point_id",
@@ -120,7 +131,7 @@ def _assign_rows(
             best["centroid_id"].alias("centroid_id"),
             best["distance"].alias("distance"),
         )
-    per_block = _distinct_points(pts).join(blocks, how="inner").select(
+    per_block = _per_block(_distinct_points(pts), centroids, n_blocks).select(
         "point_id", "x", "y", "copies", F.array_min(_scored(F.col("_cents"))).alias("b")
     )
     best = per_block.groupBy("point_id", "x", "y", "copies").agg(F.min("b").alias("b"))
