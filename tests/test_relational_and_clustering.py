@@ -92,9 +92,11 @@ def test_blocked_assignment_equals_single_block(spark, sf001, monkeypatch):
     assert sorted(clustering.centroid_distances(pts, cents).collect()) == lists
 
 
-def test_train_matches_plain_python(spark, sf0001):
-    pts = [(r["x"], r["y"]) for r in tables.points(spark, sf0001).collect() if r["x"] is not None and r["y"] is not None]
-    cents = {r["centroid_id"]: (r["x"], r["y"]) for r in tables.centroids(spark, sf0001).collect()}
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_train_matches_plain_python(spark, data_root, which):
+    data_dir = f"{data_root}/{which}"
+    pts = [(r["x"], r["y"]) for r in tables.points(spark, data_dir).collect() if r["x"] is not None and r["y"] is not None]
+    cents = {r["centroid_id"]: (r["x"], r["y"]) for r in tables.centroids(spark, data_dir).collect()}
     counts = {}
     for _ in range(3):
         groups = {c: [] for c in cents}
@@ -106,7 +108,7 @@ def test_train_matches_plain_python(spark, sf0001):
             c: (math.fsum(p[0] for p in g) / len(g), math.fsum(p[1] for p in g) / len(g)) if g else cents[c]
             for c, g in groups.items()
         }
-    got = {r["centroid_id"]: r for r in clustering_jobs.trained_centroids(spark, sf0001, rounds=3).collect()}
+    got = {r["centroid_id"]: r for r in clustering_jobs.trained_centroids(spark, data_dir, rounds=3).collect()}
     assert sum(r["num_points"] for r in got.values()) == len(pts)
     for c, (x, y) in cents.items():
         assert got[c]["x"] == pytest.approx(x, rel=1e-9, abs=1e-9)
