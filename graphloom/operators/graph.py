@@ -29,6 +29,10 @@ DEFAULT_TARGETS_PER_BUCKET = 20_000
 # any executor.
 PAIRS_PER_PARTITION = 1_000_000
 
+# Rounds an iterative job may plan together before writing: a planned-through
+# round is referenced twice by the next, so deeper nesting multiplies work.
+MAX_STEPS_PER_WRITE = 2
+
 # At most this many sources are split into salt buckets; the split-source
 # table is therefore small enough to broadcast whatever the graph's size.
 MAX_SPLIT_SOURCES = 100_000
@@ -223,12 +227,14 @@ class SpreadEdges:
         salted.count()
         return cls(pairs=salted, sources=sources, cached=(salted, fanout))
 
-    def join_sources(self, values: DataFrame) -> DataFrame:
+    def join_sources(self, values: DataFrame, hash_on_values: bool = False) -> DataFrame:
         """Join per-source rows ``(id, n_salt, ...)`` to their out-edge pairs.
 
         Each source row is copied once per salt bucket, which is the only
         replication and happens only for high-fan-out sources.  Returns the
         pair columns ``(src, salt, dst, mult, ...)`` next to the value columns.
+        ``hash_on_values`` suits rounds where every vertex sends; a small
+        frontier is better left to adaptive execution, which broadcasts it.
         """
         value_cols = [c for c in values.columns if c not in ("id", "n_salt")]
         fanned = values.select(
@@ -236,16 +242,20 @@ class SpreadEdges:
             F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
             *value_cols,
         )
-        # build the hash table on the vertex-sized side; the cached pairs keep
-        # their layout and are neither shuffled nor sorted
-        return fanned.hint("shuffle_hash").join(self.pairs, ["src", "salt"])
+        if hash_on_values:
+            # every vertex sends: build the hash table on the vertex-sized
+            # side, so the cached edges are neither shuffled nor sorted
+            fanned = fanned.hint("shuffle_hash")
+        return fanned.join(self.pairs, ["src", "salt"])
 
     def send(self, values: DataFrame, value_col: str) -> DataFrame:
         """Send each source's ``value_col`` along its edges, times multiplicity.
 
         Returns ``(dst, msg)`` per distinct edge pair.
         """
-        return self.join_sources(values.select("id", "n_salt", value_col)).select(
+        return self.join_sources(
+            values.select("id", "n_salt", value_col), hash_on_values=True
+        ).select(
             "dst", (F.col(value_col) * F.col("mult")).alias("msg")
         )
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.operators.graph import DEFAULT_TARGETS_PER_BUCKET, SpreadEdges
+from graphloom.operators.graph import DEFAULT_TARGETS_PER_BUCKET, MAX_STEPS_PER_WRITE, SpreadEdges
 from graphloom.session import cut_lineage
 
 
@@ -90,7 +90,7 @@ def pagerank(
     )
     done = 0
     while done < iterations:
-        steps = min(steps_per_write, iterations - done)
+        steps = min(max(1, steps_per_write), MAX_STEPS_PER_WRITE, iterations - done)
         planned = state
         for _ in range(steps):
             planned = _rank_round(spread, planned, base, damping)

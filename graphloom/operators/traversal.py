@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from graphloom.operators.degree import vertex_ids
 from graphloom.operators.graph import (
     DEFAULT_TARGETS_PER_BUCKET,
+    MAX_STEPS_PER_WRITE,
     SpreadEdges,
     adjacency_lists,
     chunked_adjacency_lists,
@@ -206,7 +207,7 @@ def bfs(
         )
         hop = 0
         while hop < max_hops and sending_count > 0:
-            steps = min(steps_per_write, max_hops - hop)
+            steps = min(max(1, steps_per_write), MAX_STEPS_PER_WRITE, max_hops - hop)
             planned = state
             for _ in range(steps):
                 hop += 1
