@@ -61,9 +61,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 def learned_quality(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """A quality model from the labelled documents that are not held out."""
-    known = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    return quality.train_quality_model(labelled, label_col="label")
+    return quality.train_quality_model(docs, labels.where(~is_held_out(F.col("doc_id"))))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

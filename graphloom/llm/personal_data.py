@@ -191,7 +191,8 @@ def train_personal_data_model(
     def start():
         return lambda texts: [[_examples(text) for text in texts]]
 
-    found = map_texts(hash_sample(docs, id_col, sample), id_col, text_col, "examples array<array<double>>", start)
+    chosen = docs.join(F.broadcast(hash_sample(docs, id_col, sample)), id_col, "left_semi")
+    found = map_texts(chosen, id_col, text_col, "examples array<array<double>>", start)
     rows = found.select(F.explode("examples").alias("example")).limit(examples).collect()
     data = np.array([r["example"] for r in rows], dtype=float).reshape(len(rows), -1)
     if not len(data):

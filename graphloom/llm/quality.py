@@ -99,23 +99,30 @@ def _dictionary(texts: list[str]) -> bytes:
 
 
 def train_quality_model(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = 6000
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    sample: int = 6000,
 ) -> QualityModel:
-    """Learn from labelled texts, where label 1 is good and 0 is bad.
-
-    Fits on at most ``sample`` rows of each label, chosen by the hash of their
-    ids; rows without a label are ignored and a NULL text counts as empty.
-    Half of them make the two dictionaries and the others, which the
-    dictionaries have not seen, calibrate the score.  Raises ValueError unless
-    both labels occur at least twice.
+    """Learn from the documents that ``labels`` marks as good (1) or bad (0).
+
+    Fits on at most ``sample`` documents of each label, chosen by the hash of
+    their ids; other labels are ignored and a NULL text counts as empty.  Only
+    ids are joined and ranked to choose them, and only the chosen texts leave
+    their partitions.  Half of them make the two dictionaries and the others,
+    which the dictionaries have not seen, calibrate the score.  Raises
+    ValueError unless both labels occur at least twice.
     """
-    rows = labelled.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), label_col
+    present = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).join(
+        docs.select(F.col(id_col).alias("id")), "id", "left_semi"
     )
-    texts = {
-        label: [r["text"] for r in hash_sample(rows.where(F.col(label_col) == label), "id", sample).collect()]
-        for label in (0, 1)
-    }
+    texts = {}
+    for label in (0, 1):
+        chosen = hash_sample(present.where(F.col("label") == label), "id", sample)
+        rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id"), "left_semi").select(id_col, text_col)
+        texts[label] = [r[1] or "" for r in sorted(rows.collect(), key=lambda r: (r[0], r[1] or ""))]
     if min(map(len, texts.values())) < 2:
         raise ValueError("both good and bad labelled texts are needed")
     good, bad = (_dictionary(texts[label][::2]) for label in (1, 0))

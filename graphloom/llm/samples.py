@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 
 def hash_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
-    """At most ``size`` rows (more only if ids repeat), those whose ids hash lowest.
+    """At most ``size`` ids of ``rows``: those that hash lowest.
 
-    The choice depends on the ids alone, so reruns agree.  Only ids are ranked;
-    the chosen ones, no more than ``size``, are then sent to where the rows are.
+    The choice depends on the ids alone, so reruns agree, and no partition
+    passes on more than ``size`` of them.
     """
-    chosen = rows.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(size)
-    return rows.join(F.broadcast(chosen), id_col, "left_semi")
+    return rows.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(size)
