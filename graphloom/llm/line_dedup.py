@@ -28,7 +28,7 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(text, _LINE_TAGS, "\n"), r"<[^>]*>", "")
     for reference, character in _REFERENCES.items():
         text = F.replace(text, F.lit(reference), F.lit(character))
-    lines = F.transform(F.split(text, "[\n\r]+"), F.trim)
+    lines = F.transform(F.split(text, "[\n\r]+"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: line != "")
 
 
