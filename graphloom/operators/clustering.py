@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, discard
 
 CENTROIDS_PER_BLOCK = 50_000
 
@@ -78,10 +78,8 @@ def _per_block(points: DataFrame, centroids: DataFrame, n_blocks: int) -> DataFr
 
 
 def _distinct_points(points: DataFrame) -> DataFrame:
-    """``(point_id, x, y, copies)``: rows with one point id are copies."""
-    return points.groupBy("point_id").agg(
-        F.first("x").alias("x"), F.first("y").alias("y"), F.count(F.lit(1)).alias("copies")
-    )
+    """``(point_id, x, y, copies)``: equal rows are copies."""
+    return points.groupBy("point_id", "x", "y").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _repeat_copies(df: DataFrame) -> DataFrame:
@@ -105,12 +103,12 @@ def centroid_distances(points: DataFrame, centroids: DataFrame) -> DataFrame:
             "point_id", F.array_sort(_scored(F.col("_cents"))).alias("distances")
         )
     scored = _per_block(_distinct_points(pts), centroids, n_blocks).select(
-        "point_id", "copies", F.explode(_scored(F.col("_cents"))).alias("d")
+        "point_id", "x", "y", "copies", F.explode(_scored(F.col("_cents"))).alias("d")
     )
-    merged = scored.groupBy("point_id", "copies").agg(
+    merged = scored.groupBy("point_id", "x", "y", "copies").agg(
         F.array_sort(F.collect_list("d")).alias("distances")
     )
-    return _repeat_copies(merged)
+    return _repeat_copies(merged).select("point_id", "distances")
 
 
 def _assign_rows(
@@ -176,6 +174,7 @@ def train(points: DataFrame, centroids: DataFrame, rounds: int = 10) -> DataFram
         means = rows.groupBy("centroid_id").agg(
             F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n")
         )
+        previous = current
         current = cut_lineage(
             current.join(means, "centroid_id", "left").select(
                 "centroid_id",
@@ -184,4 +183,5 @@ def train(points: DataFrame, centroids: DataFrame, rounds: int = 10) -> DataFram
                 F.coalesce("n", F.lit(0)).cast("bigint").alias("num_points"),
             )
         )
+        discard(previous)
     return current

@@ -20,18 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators.degree import out_degree
+from graphloom.session import cut_lineage
 
 # Distinct targets of one source that a single salt bucket may hold.
 DEFAULT_TARGETS_PER_BUCKET = 20_000
 
-# Edges per partition of the cached, pre-partitioned edge table (about 25 MB
-# of rows): enough work per task to hide task overhead, small enough to fit
-# any executor.
-PAIRS_PER_PARTITION = 1_000_000
+# Below this many edges the cached edge table has one partition, because task
+# overhead outweighs the work; above it every core gets a share.
+EDGES_WORTH_SPREADING = 100_000
 
-# Rounds an iterative job may plan together before writing: a planned-through
-# round is referenced twice by the next, so deeper nesting multiplies work.
-MAX_STEPS_PER_WRITE = 2
+# Edges per partition (about 25 MB of rows) as far as the session's number of
+# shuffle partitions allows.
+PAIRS_PER_PARTITION = 1_000_000
 
 # At most this many sources are split into salt buckets; the split-source
 # table is therefore small enough to broadcast whatever the graph's size.
@@ -60,16 +60,21 @@ def chunked_adjacency_lists(
     a chunk and every chunk holds about ``max_chunk`` entries.  No row or task
     has to hold a whole hot source.
     """
-    deg = out_degree(edges).select(
-        F.col("id").alias("src"),
-        F.ceil(F.col("degree") / F.lit(max_chunk)).cast("int").alias("n_chunks"),
+    deg = cut_lineage(
+        out_degree(edges).select(
+            F.col("id").alias("src"),
+            F.ceil(F.col("degree") / F.lit(max_chunk)).cast("int").alias("n_chunks"),
+        ),
+        "chunk-counts",
     )
     tagged = edges.join(deg, "src").select(
         "src",
         "dst",
         F.pmod(F.xxhash64("dst"), F.col("n_chunks")).cast("int").alias("chunk"),
     )
-    return tagged.groupBy(F.col("src").alias("id"), "chunk").agg(
+    # Without this the aggregate would reuse the join's layout by source alone
+    # and build all chunks of a hot source in one task.
+    return tagged.repartition("src", "chunk").groupBy(F.col("src").alias("id"), "chunk").agg(
         F.sort_array(F.collect_list("dst")).alias("following")
     )
 
@@ -78,11 +83,10 @@ def transition_weights(edges: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` per edge with weight ``1 / outdeg(src)``.
 
     The topology is unchanged: one row per input edge, repeats kept.  The
-    join of edges to per-source degrees is left to adaptive execution, which
-    broadcasts the degree side when it is small at run time and splits the
-    partition of a hot source when it is not.
+    degrees are written first: a join of two scans is one whose partitions
+    adaptive execution can split when a source is hot.
     """
-    deg = out_degree(edges).select(F.col("id").alias("src"), "degree")
+    deg = cut_lineage(out_degree(edges).select(F.col("id").alias("src"), "degree"), "out-degrees")
     return edges.join(deg, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("degree")).alias("weight")
     )
@@ -142,16 +146,27 @@ def vertex_table(edges: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _pair_partitions(spark: SparkSession, n_pairs: int) -> int:
-    """Partitions for ``n_pairs`` cached edges: one when they fit in one,
-    else a whole number of waves over the cluster's cores."""
-    n = max(1, -(-n_pairs // PAIRS_PER_PARTITION))
-    if n == 1:
+    """Partitions for ``n_pairs`` cached edges: whole waves over the cluster's
+    cores, but never more than the session's shuffle partitions."""
+    if n_pairs < EDGES_WORTH_SPREADING:
         return 1
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
         cores = spark.sparkContext.defaultParallelism
     except Exception:  # Spark Connect sessions expose no SparkContext
-        cores = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return -(-n // cores) * cores
+        cores = most
+    waves = -(-n_pairs // (PAIRS_PER_PARTITION * cores))
+    return min(most, waves * cores)
+
+
+def split_keys(edges: DataFrame, key: str, per_part: int = DEFAULT_TARGETS_PER_BUCKET) -> DataFrame:
+    """``(key, parts)`` of the endpoints that own many of the edges.
+
+    At most ``MAX_SPLIT_SOURCES`` rows, so the table can be broadcast.
+    """
+    counts = edges.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    least = max(per_part, -(-edges.count() // MAX_SPLIT_SOURCES))
+    return counts.where(F.col("n") > least).select(key, F.ceil(F.col("n") / least).cast("int").alias("parts"))
 
 
 @dataclass
@@ -176,15 +191,12 @@ class SpreadEdges:
         num_partitions: int | None = None,
         persist: bool = False,
         carry: tuple[str, ...] = (),
-        collapse: bool = False,
     ) -> "SpreadEdges":
         """Spread ``edges``, keeping the edge columns named in ``carry``.
 
-        With ``collapse`` repeated edges become one pair with a multiplicity
-        (and ``carry`` columns must then be aggregated by the caller first);
-        without it every edge is kept with multiplicity 1, which avoids an
-        aggregation over all edges when repeats are rare.  ``persist`` keeps
-        the tables for repeated joins in iterative jobs.
+        Every edge is kept with multiplicity 1, which avoids an aggregation
+        over all edges.  ``persist`` keeps the tables for repeated joins in
+        iterative jobs.
 
         A source is split when it has more edges than a threshold of at
         least ``targets_per_bucket`` that also grows with the graph, so that
@@ -192,10 +204,7 @@ class SpreadEdges:
         the table of split sources be broadcast to the edges, which are then
         shuffled only once, into their ``(src, salt)`` layout.
         """
-        if collapse:
-            pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-        else:
-            pairs = edges.select("src", "dst", F.lit(1).cast("bigint").alias("mult"), *carry)
+        pairs = edges.select("src", "dst", F.lit(1).cast("bigint").alias("mult"), *carry)
         fanout = pairs.groupBy(F.col("src").alias("id")).agg(
             F.sum("mult").alias("outdeg"), F.count(F.lit(1)).alias("fanout")
         )
@@ -216,7 +225,7 @@ class SpreadEdges:
             F.pmod(F.xxhash64("dst"), F.coalesce(F.col("_n"), F.lit(1))).cast("int").alias("salt"),
             "dst",
             "mult",
-            *([] if collapse else list(carry)),
+            *carry,
         )
         if num_partitions is None:
             num_partitions = _pair_partitions(edges.sparkSession, n_pairs)

@@ -18,6 +18,9 @@ edge (one whose source or target received a message in the round before;
 all edges in the first round) sends, messages are merged per target, and
 only the receivers update.  The loop ends when no edge sends or after
 ``max_iter`` rounds.  The vertex state is checkpointed every round.
+
+An endpoint with very many edges is split: its edges are dealt out over several
+parts and its state is copied once per part, so they never meet in one task.
 """
 
 from __future__ import annotations
@@ -28,8 +31,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.degree import out_degree, vertex_ids
-from graphloom.operators.shortest_paths import initial_distances
-from graphloom.session import cut_lineage, cut_lineage_counting
+from graphloom.operators.graph import split_keys
+from graphloom.operators.shortest_paths import NoConvergence, initial_distances
+from graphloom.session import cut_lineage, cut_lineage_counting, discard
 
 Getter = Callable[[str], Column]
 
@@ -45,11 +49,16 @@ def message_loop(
     send: Callable[[Getter, Getter, Getter], Column],
     merge: Callable[[Column], Column],
     max_iter: int = 20,
+    must_end: bool = False,
 ) -> DataFrame:
     """Run the loop; ``vertices`` is ``(id, ...state)``, ``edges`` ``(src, dst, ...)``.
 
-    Returns the final vertex state with the same columns as ``vertices``.
+    Returns the final vertex state with the same columns as ``vertices``.  With
+    ``must_end``, raises :class:`NoConvergence` if edges still send after
+    ``max_iter`` rounds.
     """
+    sources, targets = (cut_lineage(split_keys(edges, key), "split-endpoints") for key in ("src", "dst"))
+    edges = cut_lineage(_parted(_parted(edges, sources, "src", "dst"), targets, "dst", "src"), "parted-edges")
     state_cols = [c for c in vertices.columns if c != "id"]
 
     def apply_update(df: DataFrame, msg: Column, where: Column) -> DataFrame:
@@ -63,7 +72,8 @@ def message_loop(
         return df.select(*cols, where.alias(_ACTIVE))
 
     state = cut_lineage(apply_update(vertices, initial_msg, F.lit(True)), "vertex_program")
-    for _ in range(max_iter):
+    rounds = 0
+    while rounds < max_iter + must_end:
         src_side = state.select(
             F.col("id").alias("src"),
             *[F.col(c).alias(f"_s_{c}") for c in state_cols],
@@ -74,8 +84,10 @@ def message_loop(
             *[F.col(c).alias(f"_d_{c}") for c in state_cols],
             F.col(_ACTIVE).alias("_d_active"),
         )
-        triplets = edges.join(src_side, "src").join(dst_side, "dst").where(
-            F.col("_s_active") | F.col("_d_active")
+        triplets = (
+            edges.join(_copied(src_side, sources, "src"), ["src", "_src_part"])
+            .join(_copied(dst_side, targets, "dst"), ["dst", "_dst_part"])
+            .where(F.col("_s_active") | F.col("_d_active"))
         )
         message = send(
             lambda name: F.col(f"_s_{name}"),
@@ -89,16 +101,33 @@ def message_loop(
             .agg(merge(F.col(_MSG)).alias(_MSG))
         )
         joined = state.drop(_ACTIVE).join(merged, "id", "left")
+        previous = state
         state, receivers = cut_lineage_counting(
             apply_update(joined, F.col(_MSG), F.col(_MSG).isNotNull()),
             F.col(_ACTIVE),
             "vertex_program",
         )
+        discard(previous)
+        rounds += 1
         if receivers == 0:
             break
+        if rounds > max_iter:
+            raise NoConvergence(f"edges still send messages after {max_iter} rounds")
     return state.drop(_ACTIVE)
 
 
+def _parted(edges: DataFrame, split: DataFrame, key: str, other: str) -> DataFrame:
+    """Edges with the part of their ``key`` endpoint that they belong to."""
+    part = F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1))).cast("int")
+    return edges.join(F.broadcast(split), key, "left").withColumn(f"_{key}_part", part).drop("parts")
+
+
+def _copied(side: DataFrame, split: DataFrame, key: str) -> DataFrame:
+    """Vertex rows, once for each part of a split endpoint."""
+    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    return side.join(F.broadcast(split), key, "left").withColumn(f"_{key}_part", F.explode(parts)).drop("parts")
+
+
 def pagerank_program(edges: DataFrame, damping: float = 0.85, iterations: int = 10) -> DataFrame:
     """The follower-graph rank written as a vertex program: ``(id, degree, rank)``."""
     deg = out_degree(edges)
@@ -123,10 +152,12 @@ def pagerank_program(edges: DataFrame, damping: float = 0.85, iterations: int =
     return result.select("id", "degree", "rank")
 
 
-def shortest_paths_program(edges: DataFrame, source: int | None = None, max_iter: int = 1000) -> DataFrame:
+def shortest_paths_program(edges: DataFrame, source: int | None = None, max_iter: int | None = None) -> DataFrame:
     """Weighted shortest paths written as a vertex program: ``(id, distance)``.
 
     Unreached vertices carry +infinity inside the loop and NULL outside it.
+    Raises :class:`NoConvergence` if distances still improve after ``max_iter``
+    rounds, by default as many as there are vertices.
     """
     inf = F.lit(float("inf"))
     vertices = initial_distances(edges, source).select(
@@ -142,7 +173,8 @@ def shortest_paths_program(edges: DataFrame, source: int | None = None, max_iter
             src("distance") + edge("weight"),
         ),
         merge=F.min,
-        max_iter=max_iter,
+        max_iter=vertices.count() if max_iter is None else max_iter,
+        must_end=True,
     )
     return result.select(
         "id", F.when(F.col("distance") < inf, F.col("distance")).alias("distance")

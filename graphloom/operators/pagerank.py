@@ -24,8 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.operators.graph import DEFAULT_TARGETS_PER_BUCKET, MAX_STEPS_PER_WRITE, SpreadEdges
-from graphloom.session import cut_lineage
+from graphloom.operators.graph import DEFAULT_TARGETS_PER_BUCKET, SpreadEdges
+from graphloom.session import cut_lineage, discard
+
+
+TIE = 1e-9
 
 
 def _vertex_state(spread: SpreadEdges) -> DataFrame:
@@ -90,11 +93,13 @@ def pagerank(
     )
     done = 0
     while done < iterations:
-        steps = min(max(1, steps_per_write), MAX_STEPS_PER_WRITE, iterations - done)
+        steps = min(max(1, steps_per_write), iterations - done)
         planned = state
         for _ in range(steps):
             planned = _rank_round(spread, planned, base, damping)
+        previous = state
         state = cut_lineage(planned, "rank")
+        discard(previous)
         done += steps
     spread.unpersist()
     return state.select("id", F.col("outdeg").alias("degree"), "rank")
@@ -107,9 +112,18 @@ def one_round_update(edges: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def top_ranked(ranks: DataFrame, k: int = 30) -> DataFrame:
-    """The ``k`` highest ranks, ties to the lower id (``id, rank``)."""
+    """The ``k`` highest ranks, ties to the lower id (``id, rank``).
+
+    Sums in another order differ in their last digits, so ranks within
+    ``TIE`` of the k-th highest, relatively, count as equal to it.
+    """
+    by_rank = F.col("rank").desc(), F.col("id").asc()
+    last = ranks.orderBy(*by_rank).limit(k).agg(F.min("rank").alias("last"))
+    above = F.col("rank") > F.col("last") * (1 + TIE)
     return (
-        ranks.orderBy(F.col("rank").desc(), F.col("id").asc())
+        ranks.join(F.broadcast(last), F.col("rank") >= F.col("last") * (1 - TIE))
+        .orderBy(above.desc(), "id")
         .limit(k)
+        .orderBy(*by_rank)
         .select("id", "rank")
     )

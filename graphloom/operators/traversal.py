@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from graphloom.operators.degree import vertex_ids
 from graphloom.operators.graph import (
     DEFAULT_TARGETS_PER_BUCKET,
-    MAX_STEPS_PER_WRITE,
     SpreadEdges,
     adjacency_lists,
     chunked_adjacency_lists,
 )
-from graphloom.session import cut_lineage_counting
+from graphloom.session import cut_lineage_counting, discard
 
 DISTANCE = "int"
 
@@ -87,11 +86,16 @@ def reached(state: DataFrame, below: int | None = None) -> DataFrame:
     return state.where(cond)
 
 
-def state_with_edges(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(src, distance, dst)``: each source's state attached to its out-edges."""
-    return edges.join(
-        state.select(F.col("id").alias("src"), "distance"), "src", "left"
-    ).select("src", "distance", "dst")
+def seeds_on_edges(edges: DataFrame, seeds: Sequence[int] | None = None) -> DataFrame:
+    """``(src, distance, dst)``: each source's starting state on its out-edges.
+
+    Only the seeds have a distance, so they alone are sent to the edges, which
+    stay where they are.
+    """
+    marked = F.broadcast(
+        seeds_in_graph(edges, seeds).select(F.col("id").alias("src"), F.lit(0).cast(DISTANCE).alias("distance"))
+    )
+    return edges.join(marked, "src", "left").select("src", "distance", "dst")
 
 
 def offers_from_lists(state: DataFrame, lists: DataFrame) -> DataFrame:
@@ -108,8 +112,13 @@ def offers_from_lists(state: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def explode_offers(edges: DataFrame, seeds: Sequence[int] | None = None, max_chunk: int = 4096) -> DataFrame:
-    """Offers of the starting state through bounded adjacency-list chunks."""
-    return offers_from_lists(follower_state(edges, seeds), chunked_adjacency_lists(edges, max_chunk))
+    """Offers of the starting state through bounded adjacency-list chunks.
+
+    Lists are built for the seeds only, since no other source has an offer.
+    """
+    live = seeds_in_graph(edges, seeds).select("id", F.lit(0).cast(DISTANCE).alias("distance"))
+    sending = edges.join(F.broadcast(live.select(F.col("id").alias("src"))), "src", "left_semi")
+    return offers_from_lists(live, chunked_adjacency_lists(sending, max_chunk))
 
 
 def union_state_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
@@ -143,12 +152,12 @@ def relax_once(edges: DataFrame, seeds: Sequence[int] | None = None) -> DataFram
 
     ``(id, distance)`` for every follower and every vertex that receives an
     offer: the least of its state distance and its offers, NULL if it has
-    neither.  Only reached followers send, so the join to the edges is as
-    small as the seed set.
+    neither.  Only the seeds send, so they are broadcast and no edge is
+    shuffled to meet them.
     """
     state = follower_state(edges, seeds)
-    live = reached(state).select(F.col("id").alias("src"), "distance")
-    offers = edges.join(live, "src").select(
+    live = seeds_in_graph(edges, seeds).select(F.col("id").alias("src"), F.lit(0).alias("distance"))
+    offers = edges.join(F.broadcast(live), "src").select(
         F.col("dst").alias("id"), (F.col("distance") + 1).cast(DISTANCE).alias("distance")
     )
     return union_state_offers(state, offers).groupBy("id").agg(
@@ -207,12 +216,14 @@ def bfs(
         )
         hop = 0
         while hop < max_hops and sending_count > 0:
-            steps = min(max(1, steps_per_write), MAX_STEPS_PER_WRITE, max_hops - hop)
+            steps = min(max(1, steps_per_write), max_hops - hop)
             planned = state
             for _ in range(steps):
                 hop += 1
                 planned = _bfs_level(spread, salts, planned, hop)
+            previous = state
             state, sending_count = cut_lineage_counting(planned, can_send, "bfs")
+            discard(previous)
     finally:
         spread.unpersist()
     return state.select("id", "distance")

@@ -182,21 +182,20 @@ def follows_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EDGE_COUNTS_VIEW = "follower_edge_counts"
-FOLLOWS_VIEW = "follows_landing"
 
 
 def follows_histogram_through_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree histogram queried through a named per-follower count view.
 
-    The base table is registered as a session view and the count view is
-    (re)defined over it in SQL; the histogram is an ordinary query on the
-    view, so Catalyst inlines both and plans one two-stage aggregation.
+    The view is SQL over the table's path, so a later query lists the files
+    anew and sees rows that were added since.  The histogram is an ordinary
+    query on the view, which Catalyst plans as one two-stage aggregation.
     """
-    tables.follows(spark, data_dir).createOrReplaceTempView(FOLLOWS_VIEW)
+    path = tables.table_path(data_dir, "follows").replace("`", "``")
     catalog.create_view(
         spark,
         EDGE_COUNTS_VIEW,
-        f"SELECT follower_id, count(*) AS edge_count FROM {FOLLOWS_VIEW} "
+        f"SELECT follower_id, count(*) AS edge_count FROM parquet.`{path}` "
         "WHERE id IS NOT NULL AND follower_id IS NOT NULL GROUP BY follower_id",
     )
     return spark.sql(

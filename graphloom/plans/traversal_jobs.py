@@ -15,6 +15,7 @@ from graphloom.operators.graph import chunked_adjacency_lists
 from graphloom.plans.follower_stats import FOLLOW_EDGES_SQL, edges_of
 from graphloom.session import input_key, job_dir
 from graphloom.sources import sinks, staging
+from graphloom.sources.tables import table_path
 
 SEEDS_SQL = f"SELECT DISTINCT src AS id FROM ({FOLLOW_EDGES_SQL}) ORDER BY id LIMIT 2"
 
@@ -93,7 +94,7 @@ def follows_reached_after_one_round(
 def follows_state_on_edges(spark: SparkSession, data_dir: str, seeds: Sequence[int] | None = None) -> DataFrame:
     """Each follower's seed distance attached to each of its out-edges."""
     edges = edges_of(spark, data_dir)
-    return traversal.state_with_edges(traversal.seed_distances(edges, seeds), edges)
+    return traversal.seeds_on_edges(edges, seeds)
 
 
 def follows_neighbor_offers(spark: SparkSession, data_dir: str, seeds: Sequence[int] | None = None) -> DataFrame:
@@ -138,7 +139,9 @@ def follows_bfs_job(
     2. Each round: explode the frontier's lists into offers, keep targets
        not yet reached, stage the new state in its own round folder and mark
        it complete.
-    3. A rerun with the same parameters resumes after the last complete round.
+    3. A rerun with the same parameters resumes an unfinished run after its last
+       complete round.  After a finished run, or with other input files, it
+       starts afresh.
     4. Write reached vertices as ``id<TAB>distance`` and return them read back.
     """
     edges = edges_of(spark, data_dir)
@@ -146,13 +149,14 @@ def follows_bfs_job(
     base = out_dir or job_dir(spark, "bfs_job", input_key(data_dir, seed_key, max_hops, max_chunk))
     lists_path = f"{base}/adjacency"
     rounds = f"{base}/rounds"
-    last = staging.last_complete_round(spark, rounds)
+    run = staging.current_run(spark, base, table_path(data_dir, "follows"))
+    last = staging.last_complete_round(spark, rounds, run)
     if last is None:
         lists = staging.stage(chunked_adjacency_lists(edges, max_chunk), lists_path)
         start = traversal.seeds_in_graph(edges, seeds).select(
             "id", F.lit(0).alias("distance"), F.lit(True).alias("frontier")
         )
-        state = staging.stage_round(start, rounds, 0)
+        state = staging.stage_round(start, rounds, 0, run)
         last = 0
     else:
         lists = spark.read.parquet(lists_path)
@@ -166,10 +170,11 @@ def follows_bfs_job(
             "id", F.lit(hop).alias("distance"), F.lit(True).alias("frontier")
         )
         nxt = state.select("id", "distance", F.lit(False).alias("frontier")).unionByName(new)
-        state = staging.stage_round(nxt.select("id", F.col("distance").cast("int"), "frontier"), rounds, hop)
+        state = staging.stage_round(nxt.select("id", F.col("distance").cast("int"), "frontier"), rounds, hop, run)
     result = state.select("id", F.col("distance").cast("int").alias("distance"))
     out = f"{base}/output"
     sinks.write_delimited(result, out, sep="\t")
+    staging.finish_run(spark, base, run)
     return sinks.read_delimited_output(spark, out, "id bigint, distance int", "\t")
 
 

@@ -93,7 +93,26 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _read_scratch(df, path)
+
+
+def _read_scratch(df: DataFrame, path: str) -> DataFrame:
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    result._scratch_path = path
+    return result
+
+
+def discard(stage: DataFrame) -> None:
+    """Delete the files behind a frame that :func:`cut_lineage` returned.
+
+    Iterative jobs call it once the next round is written, so that they leave
+    only their last round behind.  Frames of any other origin are left alone.
+    """
+    path = getattr(stage, "_scratch_path", None)
+    if path:
+        spark = stage.sparkSession
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
 
 
 def cut_lineage_counting(df: DataFrame, flag: Column, name: str = "stage") -> tuple[DataFrame, int]:
@@ -107,4 +126,4 @@ def cut_lineage_counting(df: DataFrame, flag: Column, name: str = "stage") -> tu
     path = fresh_dir(df.sparkSession, name)
     measured.write.parquet(path)
     n = observation.get["n"] or 0
-    return df.sparkSession.read.schema(df.schema).parquet(path), int(n)
+    return _read_scratch(df, path), int(n)

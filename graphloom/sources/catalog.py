@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    """``table`` or ``database.table`` as SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -26,19 +31,18 @@ def create_text_table(
     ``columns`` is a DDL column list such as ``"id BIGINT, follower_id BIGINT"``.
     """
     drop_table(spark, name)
-    sep_literal = sep.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {_quoted(name)} ({columns}) USING csv "
-        f"OPTIONS (sep '{sep_literal}', header 'false') LOCATION '{location}'"
+        f"OPTIONS (sep {_literal(sep)}, header 'false') LOCATION {_literal(location)}"
     )
 
 
 def load_overwrite(df: DataFrame, name: str) -> DataFrame:
     """Replace every row of table ``name`` with the rows of ``df``."""
     spark = df.sparkSession
-    target = spark.table(name)
-    df.select(*target.columns).write.insertInto(name, overwrite=True)
-    return spark.table(name)
+    target = spark.table(_quoted(name))
+    df.select(*target.columns).write.insertInto(_quoted(name), overwrite=True)
+    return spark.table(_quoted(name))
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:

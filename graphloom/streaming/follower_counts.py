@@ -36,11 +36,11 @@ HIST_SCHEMA = "degree bigint, num_users bigint, version bigint"
 
 def follows_stream(
     spark: SparkSession,
-    data_dir: str,
-    file_pattern: str = "follows*.parquet",
+    path: str,
+    file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of follows rows from the Parquet files in ``data_dir``."""
+    """A stream of follows rows from the Parquet files that ``path`` names or holds."""
     reader = (
         spark.readStream.schema(tables.FOLLOWS)
         .option("pathGlobFilter", file_pattern)
@@ -48,7 +48,7 @@ def follows_stream(
     )
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 def follower_totals(stream: DataFrame) -> DataFrame:
@@ -126,8 +126,16 @@ def _histogram(spark: SparkSession, target: str, before_batch: int | None) -> Da
 
 
 def _write_batch(updates: DataFrame, batch_id: int, target: str, with_histogram: bool) -> None:
+    # Used several times below; without this the aggregation would run each time.
+    updates = updates.select("follower_id", F.col("degree").cast("bigint").alias("degree")).persist()
+    try:
+        _write_totals(updates, batch_id, target, with_histogram)
+    finally:
+        updates.unpersist()
+
+
+def _write_totals(updates: DataFrame, batch_id: int, target: str, with_histogram: bool) -> None:
     spark = updates.sparkSession
-    updates = updates.select("follower_id", F.col("degree").cast("bigint").alias("degree"))
     if with_histogram:
         # previous totals of this batch's followers only; the semi-join is
         # pushed below the latest-total aggregation onto the log rows

@@ -21,8 +21,8 @@ QUARANTINE_SCHEMA = "line_id bigint, source_file string, line string"
 
 def follow_lines_stream(
     spark: SparkSession,
-    data_dir: str,
-    file_pattern: str = "follow_lines*.parquet",
+    path: str,
+    file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     reader = (
@@ -32,7 +32,7 @@ def follow_lines_stream(
     )
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
