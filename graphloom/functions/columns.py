@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # break, and [0-9] excludes full-width and other non-ASCII digits.
 STRICT_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
+# A decimal number: digits with at most one point before, among or after them.
+STRICT_DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,6 +54,23 @@ def strict_long(text: Column | str) -> Column:
     return F.when(t.rlike(STRICT_INTEGER_PATTERN), t.try_cast("bigint"))
 
 
+def strict_int(text: Column | str) -> Column:
+    """Like :func:`strict_long`, for integers that fit 32 bits."""
+    t = _col(text)
+    return F.when(t.rlike(STRICT_INTEGER_PATTERN), t.try_cast("int"))
+
+
+def strict_double(text: Column | str) -> Column:
+    """Parse a decimal number, with or without exponent; NULL for anything else.
+
+    NaN, infinities, type suffixes, spaces and numbers beyond the range of a
+    double are not numbers here.
+    """
+    t = _col(text)
+    value = t.try_cast("double")
+    return F.when(t.rlike(STRICT_DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
+
+
 def format_tuple(*cols: Column | str) -> Column:
     """Tuple text such as ``(2,15)``."""
     parts = [_col(c).cast("string") for c in cols]

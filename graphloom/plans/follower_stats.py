@@ -181,6 +181,35 @@ def follows_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges_of(spark, data_dir)
 
 
+FOLLOW_RELATIONS_SQL = """
+WITH r AS (
+  SELECT follower_id, id, min(followed_at) AS first_followed_at, max(followed_at) AS last_followed_at,
+         count(*) AS deliveries
+  FROM follows WHERE id IS NOT NULL AND follower_id IS NOT NULL GROUP BY follower_id, id)
+SELECT r.*, back.id IS NOT NULL AS mutual
+FROM r LEFT JOIN r back ON back.follower_id = r.id AND back.id = r.follower_id
+"""
+
+
+def follow_relations_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per follow relation, from events that can be delivered repeatedly.
+
+    Both directions of a pair share a key and are at most two rows, so they
+    find each other without a join.  Replaces the table and returns it.
+    """
+    events = tables.follows(spark, data_dir).where("id is not null and follower_id is not null")
+    relations = events.groupBy("follower_id", "id").agg(
+        F.min("followed_at").alias("first_followed_at"),
+        F.max("followed_at").alias("last_followed_at"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    pairs = relations.groupBy(F.least("follower_id", "id").alias("low"), F.greatest("follower_id", "id").alias("high"))
+    both = pairs.agg(F.collect_list(F.struct(*relations.columns)).alias("directions"))
+    mutual = (F.size("directions") == 2) | (F.col("low") == F.col("high"))
+    table = both.select(F.explode("directions").alias("r"), mutual.alias("mutual")).select("r.*", "mutual")
+    return staging.stage(table, out_dir or job_dir(spark, "follow_relations", input_key(data_dir)))
+
+
 EDGE_COUNTS_VIEW = "follower_edge_counts"
 
 

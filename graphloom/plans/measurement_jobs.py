@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import relational
 from graphloom.session import input_key, job_dir
-from graphloom.sources import sinks, tables
+from graphloom.sources import sinks, staging, tables
+from graphloom.sources.delimited import line_is_valid, parse_fields
 
 GROUP_SUM_SQL = "SELECT measure_key, sum(value) AS total FROM measurements GROUP BY measure_key"
 
@@ -41,6 +42,23 @@ def measurement_means_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return sinks.read_delimited_output(spark, out, "measure_key int, avg_value double", "\t")
 
 
+MEASUREMENT_FIELDS = (("measure_key", "int"), ("value", "double"))
+
+
+def measurement_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw measurement lines into a typed table and a quarantine table.
+
+    Both are replaced on every run, and each line lands in exactly one of them.
+    Returns the typed table as written.
+    """
+    base = out_dir or job_dir(spark, "measurement_lines_load", input_key(data_dir))
+    lines = spark.read.parquet(tables.table_path(data_dir, "measurement_lines")).select("line_id", "line")
+    ok = line_is_valid(MEASUREMENT_FIELDS)
+    lines.where(~ok).write.mode("overwrite").parquet(f"{base}/quarantine")
+    good = parse_fields(lines.where(ok), MEASUREMENT_FIELDS, on_bad="null", keep=["line_id"])
+    return staging.stage(good, f"{base}/measurements")
+
+
 def point_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per point row: sum, difference, product and quotient of its coordinates."""
     x, y = F.col("x"), F.col("y")
