@@ -27,8 +27,7 @@ def exact_groups(
     Returns one row per row of ``docs``: ``(doc_id, keep_id, group_size, kept,
     text_sha256)``.  ``keep_id`` is the smallest id among the equal texts and
     ``kept`` tells whether this row has it.  NULL texts count as empty ones.
-    A row without an id always stays, and rows that repeat an id stay or go
-    together.
+    A row without an id always stays, and so do repeats of the row that stays.
 
     Texts are grouped by length, then by the hash of a short prefix, then by
     the hash of all of it.  The first two steps are one aggregate over two
@@ -80,6 +79,9 @@ def _bit(bits: Column, position: Column) -> Column:
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, columns unchanged, without later copies of a text."""
-    copies = exact_groups(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(copies.distinct(), id_col, "left_anti")
+    """The rows of ``docs``, columns unchanged, without later copies of a text.
+
+    Rows that share an id go only if all of them are copies, so no text is lost.
+    """
+    copies = exact_groups(docs, id_col, text_col).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return docs.join(copies.where("not kept").select(F.col("doc_id").alias(id_col)), id_col, "left_anti")

@@ -203,8 +203,9 @@ def keep_one_per_group(
 ) -> DataFrame:
     """The rows of ``docs``, columns unchanged, with the smallest id of each near group.
 
-    Rows without an id always stay.
+    Rows without an id always stay.  Rows that share an id go only if none of
+    them stands for its group, so no group is lost.
     """
     groups = near_groups(docs, id_col, text_col, most_bits)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(others, id_col, "left_anti")
+    ids = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return docs.join(ids.where("not kept").select(F.col("doc_id").alias(id_col)), id_col, "left_anti")

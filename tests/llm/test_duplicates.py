@@ -48,6 +48,14 @@ def test_drop_copies_keeps_columns_and_rows_without_id(spark):
     assert exact_dedup.drop_copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, simhash.keep_one_per_group])
+def test_a_shared_id_loses_no_text(spark, drop):
+    """Row 3 stands for one text and repeats another one."""
+    one, two = "first text of some words", "another one that differs from it"
+    docs = spark.createDataFrame([(i, t, None, "x") for i, t in [(1, one), (3, two), (3, one), (4, two)]], SCHEMA)
+    assert sorted((r.doc_id, r.text) for r in drop(docs).collect()) == sorted([(1, one), (3, two), (3, one)])
+
+
 def test_fingerprint_bits_are_majorities():
     import xxhash
 
