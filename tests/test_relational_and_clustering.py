@@ -33,13 +33,21 @@ def test_join_multiplies_and_skips_null_keys(staff):
 
 def test_broadcast_falls_back_when_too_large(spark, staff, monkeypatch):
     emp, dep = staff
-    monkeypatch.setattr(relational, "BROADCAST_ROW_LIMIT", 1)
+    monkeypatch.setattr(relational, "BROADCAST_BYTE_LIMIT", 1)
     with pytest.raises(relational.TooLargeToBroadcast):
         relational.checked_broadcast(dep, 1)
     got = relational.equi_join(emp, dep.withColumnRenamed("name", "d"), "dno", "broadcast")
     assert got.count() == 4
 
 
+def test_broadcast_check_counts_bytes_not_rows(spark):
+    one_long_row = spark.range(1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    with pytest.raises(relational.TooLargeToBroadcast):
+        relational.checked_broadcast(one_long_row, 9_000)
+    assert relational.checked_broadcast(one_long_row, 11_000).count() == 1
+    assert relational.checked_broadcast(one_long_row.limit(0), 0).count() == 0
+
+
 def test_cogroup_lists(staff):
     emp, dep = staff
     got = {
