@@ -36,6 +36,11 @@ _GROUP = re.compile(r"[0-9]+")
 _LOOSE_EMAIL = re.compile(r" ?@ ?([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*)")
 
 
+def _number(digits: str) -> int:
+    """``int`` without its limit on leading zeros."""
+    return int(digits.lstrip("0") or 0)
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -75,7 +80,7 @@ def strict_matches(text: str) -> Iterator[tuple[Span, bool]]:
     if not _GROUP.search(text):
         return
     for m in _IP.finditer(text):
-        yield ("ip", *m.span()), all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))
+        yield ("ip", *m.span()), all(len(part.lstrip("0")) <= 3 and _number(part) <= 255 for part in m[0].split("."))
     for m in _CARD.finditer(text):
         digits = _digits(m[0])
         yield ("card", *m.span()), 12 <= len(digits) <= 19 and passes_luhn(digits)
@@ -132,7 +137,7 @@ def span_features(text: str, span: Span) -> list[float]:
         inside.count("."),
         inside.count("(") - inside.count(")"),
         passes_luhn(digits) if digits else 0,
-        max(int(g) for g in _GROUP.findall(inside)) if kind == "ip" else 0,
+        max(_number(g) for g in _GROUP.findall(inside)) if kind == "ip" else 0,
         len(labels) if kind == "email" else 0,
         labels[-1].isalpha() if kind == "email" else 0,
         _neighbour(text[max(start - 1, 0) : start]),
@@ -148,8 +153,19 @@ class PersonalDataModel:
     thresholds: dict[str, float]
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+class _Cover:
+    """The characters of a text that some spans cover."""
+
+    def __init__(self, text: str, spans: list[Span]):
+        self.marks = bytearray(len(text))
+        for span in spans:
+            self.add(span)
+
+    def add(self, span: Span) -> None:
+        self.marks[span[1] : span[2]] = b"\1" * (span[2] - span[1])
+
+    def touches(self, span: Span) -> bool:
+        return self.marks.find(1, span[1], span[2]) >= 0
 
 
 def _examples(text: str) -> list[list[float]]:
@@ -160,15 +176,18 @@ def _examples(text: str) -> list[list[float]]:
     matches = list(strict_matches(text))
     valid = {span for span, ok in matches if ok}
     most = {"card": 19, "phone": 15}
-    hidden = [
-        (kind, start, end)
-        for (kind, start, end), ok in matches
-        if not ok and kind in most and len(_digits(text[start:end])) > most[kind]
-    ]
+    hidden = _Cover(
+        text,
+        [
+            (kind, start, end)
+            for (kind, start, end), ok in matches
+            if not ok and kind in most and len(_digits(text[start:end])) > most[kind]
+        ],
+    )
     return [
         [float(span in valid), *span_features(text, span)]
         for span in dict.fromkeys([*candidates(text), *valid])
-        if span in valid or not _overlaps(span, hidden)
+        if span in valid or not hidden.touches(span)
     ]
 
 
@@ -193,10 +212,10 @@ def train_personal_data_model(
 
     chosen = docs.join(F.broadcast(hash_sample(docs, id_col, sample)), id_col, "left_semi")
     found = map_texts(chosen, id_col, text_col, "examples array<array<double>>", start)
-    rows = found.select(F.explode("examples").alias("example")).limit(examples).collect()
-    data = np.array([r["example"] for r in rows], dtype=float).reshape(len(rows), -1)
-    if not len(data):
-        data = np.zeros((1, 1 + len(span_features("", ("email", 0, 0)))))
+    # In order of a hash, so that reruns pick the same ones.
+    spans = found.select(F.explode("examples").alias("example")).orderBy(F.xxhash64("example")).limit(examples)
+    rows = [r["example"] for r in spans.collect()]
+    data = np.array(rows or [[0.0, *span_features("", ("email", 0, 0))]], dtype=float)
     data = data[np.lexsort(data.T)]  # the same model whatever the order of rows
     trees = fit(data[::2, 1:], data[::2, 0])
     p, held = trees.probability(data[1::2, 1:]), data[1::2]
@@ -217,13 +236,14 @@ def find_spans(text: str, model: PersonalDataModel) -> tuple[list[Span], list[Sp
     first.  Both lists are in order of start and then of kind.
     """
     strict = [span for span, valid in strict_matches(text) if valid]
-    taken = list(strict)
-    open_spans = [span for span in candidates(text) if not _overlaps(span, strict)]
+    taken, cover = list(strict), _Cover(text, strict)
+    open_spans = [span for span in candidates(text) if not cover.touches(span)]
     if open_spans:
         p = model.trees.probability(np.array([span_features(text, span) for span in open_spans], dtype=float))
         for i in np.argsort(-p, kind="stable"):
-            if p[i] >= model.thresholds[open_spans[i][0]] and not _overlaps(open_spans[i], taken):
+            if p[i] >= model.thresholds[open_spans[i][0]] and not cover.touches(open_spans[i]):
                 taken.append(open_spans[i])
+                cover.add(open_spans[i])
     by_place = lambda span: (span[1], KINDS.index(span[0]), span[2])
     return sorted(strict, key=by_place), sorted(taken, key=by_place)
 

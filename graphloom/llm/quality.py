@@ -109,11 +109,12 @@ def train_quality_model(
     """Learn from the documents that ``labels`` marks as good (1) or bad (0).
 
     Fits on at most ``sample`` documents of each label, chosen by the hash of
-    their ids; other labels are ignored and a NULL text counts as empty.  Only
-    ids are joined and ranked to choose them, and only the chosen texts leave
-    their partitions.  Half of them make the two dictionaries and the others,
-    which the dictionaries have not seen, calibrate the score.  Raises
-    ValueError unless both labels occur at least twice.
+    their ids; other labels are ignored and a NULL text counts as empty.  Of
+    rows that share an id one text is used, the first in order.  Only ids are
+    joined and ranked to choose them, and only the chosen texts leave their
+    partitions.  Half of them make the two dictionaries and the others, which
+    the dictionaries have not seen, calibrate the score.  Raises ValueError
+    unless both labels occur at least twice.
     """
     present = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).join(
         docs.select(F.col(id_col).alias("id")), "id", "left_semi"
@@ -121,8 +122,9 @@ def train_quality_model(
     texts = {}
     for label in (0, 1):
         chosen = hash_sample(present.where(F.col("label") == label), "id", sample)
-        rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id"), "left_semi").select(id_col, text_col)
-        texts[label] = [r[1] or "" for r in sorted(rows.collect(), key=lambda r: (r[0], r[1] or ""))]
+        texts_of = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        rows = texts_of.join(F.broadcast(chosen), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+        texts[label] = [r["text"] or "" for r in sorted(rows.collect(), key=lambda r: r["id"])]
     if min(map(len, texts.values())) < 2:
         raise ValueError("both good and bad labelled texts are needed")
     good, bad = (_dictionary(texts[label][::2]) for label in (1, 0))
