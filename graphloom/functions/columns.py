@@ -85,3 +85,8 @@ def format_rank_line(vertex_id: Column | str, rank: Column | str) -> Column:
 def join_names(left: Column | str, right: Column | str, sep: str = " ") -> Column:
     """Two names joined by ``sep``; NULL when either is NULL, nothing trimmed."""
     return F.concat(_col(left), F.lit(sep), _col(right))
+
+
+def utc_date(time: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))

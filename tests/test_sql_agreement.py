@@ -11,6 +11,7 @@ import pytest
 from conftest import assert_same_rows, duck
 from graphloom.plans import (
     clustering_jobs as cj,
+    follower_reports as fr,
     follower_stats as fs,
     landing_jobs as lj,
     measurement_jobs as mj,
@@ -70,6 +71,10 @@ CASES = [
     (cj.nearest_centroids, cj.ASSIGN_SQL),
     (cj.nearest_centroids_job, cj.ASSIGN_SQL),
     (cj.centroid_distance_lists, cj.DISTANCES_SQL),
+    (fr.follow_suggestions, fr.SUGGESTIONS_SQL),
+    (fr.monthly_rising_accounts, fr.RISING_ACCOUNTS_SQL),
+    (fr.follower_clustering, fr.CLUSTERING_SQL),
+    (lj.landing_deliveries, lj.DELIVERIES_SQL),
     (lj.landing_lines_valid, lj.PARSED_VALID_SQL),
     (lj.landing_lines_nullable, lj.PARSED_NULLS_SQL),
     (lj.landing_lines_untyped, lj.UNTYPED_SQL),
