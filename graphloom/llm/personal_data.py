@@ -1,9 +1,11 @@
 """E-mail addresses, IP addresses, card numbers and phone numbers in texts.
 
 Strict patterns find what is plainly personal data.  They miss some of it: two
-card numbers in a row look like one that is too long.  So generous generators
-also propose every span that could be meant, overlaps included, and boosted
-trees that learned from the strict matches decide which of them to add.
+card numbers in a row look like one that is too long, phone numbers often lack
+their country code, and some addresses have spaces around the ``@``.  So generous
+generators also propose every span that could be meant, overlaps included, and
+boosted trees decide which of them to add.  The trees learned from the strict
+matches, as they stand and rewritten in those looser ways.
 """
 
 from __future__ import annotations
@@ -35,6 +37,29 @@ _NUMBER_RUN = re.compile(r"\+?\(?[0-9](?:[ ().+-]{0,3}[0-9])+")
 _GROUP = re.compile(r"[0-9]+")
 _LOOSE_EMAIL = re.compile(r" ?@ ?([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*)")
 
+_COUNTRY_CODE = re.compile(r"\+\(?[0-9]{1,3}\)?[ .-]+")
+_CALL = re.compile(r"(?i)(?:\btel|phon|fon|fax|mobil|móvil|handy|\bcell|\bcall|whatsapp)[^\W\d]{0,6}[^\w(+]{1,3}$")
+
+#: Common ways to write phone numbers and addresses, and numbers of other kinds,
+#: so that the trees know them even if a corpus has no strict match to learn
+#: from.  All are made up.
+_KNOWN = (
+    "or +1 (202) 555-0143 if",
+    "or +44 20 7946 0958 if",
+    "or +49 30 2312 5007 if",
+    "or +33 1 99 00 12 34 if",
+    "or jo.doe@mail.example.org if",
+    "or info@example.com if",
+    "or al@ex.org if",
+    "or sam1@web.example.net if",
+    "or a.very.long.name@example.com if",
+    "or 1 2 3 4 5 6 7 8 9 10 11 12 if",
+    "or 2019 2020 2021 2022 if",
+    "or 978-3-16-148410-0 if",
+    "or 2024-01-15 if",
+)
+_KNOWN_WEIGHT = 20
+
 
 def _number(digits: str) -> int:
     """``int`` without its limit on leading zeros."""
@@ -97,7 +122,9 @@ def candidates(text: str) -> Iterator[Span]:
         return
     for run in _NUMBER_RUN.finditer(text):
         groups = [m.span() for m in _GROUP.finditer(text, *run.span())]
+        plus = None
         for i, (start, _) in enumerate(groups):
+            after_code = plus is not None
             plus = start - 1 if text[start - 1 : start] == "+" else start - 2 if text[max(start - 2, 0) : start] == "+(" else None
             digits = 0
             for j in range(i, len(groups)):
@@ -109,6 +136,8 @@ def candidates(text: str) -> Iterator[Span]:
                     yield "card", start, groups[j][1]
                 if plus is not None and 9 <= digits <= 15:
                     yield "phone", plus, groups[j][1]
+                if plus is None and not after_code and 7 <= digits <= 15:
+                    yield "phone", start - (text[start - 1 : start] == "("), groups[j][1]
                 if j == i + 3 and digits <= 12 and text.count(".", start, groups[j][1]) == 3:
                     yield "ip", start, groups[j][1]
 
@@ -131,15 +160,21 @@ def span_features(text: str, span: Span) -> list[float]:
         len(groups),
         min(groups),
         max(groups),
+        groups[0],
         groups[-1],
         inside.count(" "),
         inside.count("-"),
         inside.count("."),
+        inside.count("("),
         inside.count("(") - inside.count(")"),
-        passes_luhn(digits) if digits else 0,
+        inside.startswith("+"),
+        passes_luhn(digits) if kind == "card" else 0,
         max(_number(g) for g in _GROUP.findall(inside)) if kind == "ip" else 0,
         len(labels) if kind == "email" else 0,
         labels[-1].isalpha() if kind == "email" else 0,
+        " @" in inside,
+        "@ " in inside,
+        bool(_CALL.search(text[max(start - 20, 0) : start])) if kind == "phone" else 0,
         _neighbour(text[max(start - 1, 0) : start]),
         _neighbour(text[end : end + 1]),
     ]
@@ -168,10 +203,50 @@ class _Cover:
         return self.marks.find(1, span[1], span[2]) >= 0
 
 
+def _rewritten(text: str, span: Span) -> Iterator[list[float]]:
+    """Labelled examples of how else the data of a strict match could be written.
+
+    Phone numbers lose their country code; without any separator they count only
+    after a word such as "phone", since any number could look like that.
+    Addresses get spaces around the ``@``; a word before a name like
+    ``@host.org``, before a price or before a single word is no address.
+    """
+    kind, start, end = span
+    before, inside, after = text[max(start - 20, 0) : start], text[start:end], text[end : end + 1]
+
+    def example(label: int, written: str, before: str = before) -> list[float]:
+        place = (kind, len(before), len(before) + len(written))
+        return [float(label), *map(float, span_features(before + written + after, place))]
+
+    if kind == "email":
+        local, _, domain = inside.partition("@")
+        if domain.rpartition(".")[2].isalpha():
+            yield from (example(1, f"{local}{at}{domain}") for at in (" @ ", "@ "))
+            no_address = (f"{local} @{domain}", f"{local} @ {domain.partition('.')[0]}", f"{local} @ 1.50")
+            yield from (example(0, written) for written in no_address)
+    if kind == "phone" and (code := _COUNTRY_CODE.match(inside)):
+        national = inside[code.end() :]
+        groups = _GROUP.findall(national)
+        if len("".join(groups)) >= 7:
+            if len(groups) > 1:
+                joined = [separator.join(groups) for separator in " -."]
+                yield from (example(1, written) for written in (national, *joined, *("0" + j for j in joined)))
+            yield example(1, "".join(groups), "phone: ")
+            yield example(0, "".join(groups), " ")
+
+
+def _looks(features: list[float]) -> tuple:
+    """What a phone number looks like, whatever text is around it."""
+    *form, called, before, after = features
+    return (*form, called and form[3] == 1, before in (1, 2), after in (1, 2))
+
+
 def _examples(text: str) -> list[list[float]]:
     """Labelled candidates: 1 for a valid strict match, 0 for another span.
 
-    Spans inside a match with too many digits are left out: it may hide real data.
+    Strict matches also count as :func:`_rewritten`.  Spans inside a match with
+    too many digits are left out, since it may hide real data, and so are
+    addresses with a space after the ``@``, which may be real.
     """
     matches = list(strict_matches(text))
     valid = {span for span, ok in matches if ok}
@@ -184,11 +259,17 @@ def _examples(text: str) -> list[list[float]]:
             if not ok and kind in most and len(_digits(text[start:end])) > most[kind]
         ],
     )
-    return [
+
+    def doubtful(span: Span) -> bool:
+        _, spaced, domain = text[span[1] : span[2]].partition("@ ")
+        return hidden.touches(span) or bool(spaced and "." in domain and domain.rpartition(".")[2].isalpha())
+
+    found = [
         [float(span in valid), *span_features(text, span)]
         for span in dict.fromkeys([*candidates(text), *valid])
-        if span in valid or not hidden.touches(span)
+        if span in valid or not doubtful(span)
     ]
+    return found + [example for span in sorted(valid) for example in _rewritten(text, span)]
 
 
 def train_personal_data_model(
@@ -201,6 +282,7 @@ def train_personal_data_model(
 ) -> PersonalDataModel:
     """Learn what personal data looks like from the strict matches in a sample.
 
+    A few common ways to write numbers and addresses are always learned too.
     Uses at most ``examples`` candidate spans from at most ``sample``
     documents, chosen by the hash of their ids.  Half of them grow the trees.
     With the others each kind gets the lowest threshold at which ``precision``
@@ -215,17 +297,28 @@ def train_personal_data_model(
     # In order of a hash, so that reruns pick the same ones.
     spans = found.select(F.explode("examples").alias("example")).orderBy(F.xxhash64("example")).limit(examples)
     rows = [r["example"] for r in spans.collect()]
-    data = np.array(rows or [[0.0, *span_features("", ("email", 0, 0))]], dtype=float)
+    known = [example for text in _KNOWN for example in _examples(text)]
+    phone = KINDS.index("phone")
+    numbers = {_looks(row[1:]) for row in [*known, *rows] if row[0] and row[1] == phone}
+    # What looks just like a phone number is no example of something else.
+    known, data = (
+        np.array([row for row in part if row[0] or row[1] != phone or _looks(row[1:]) not in numbers], dtype=float)
+        for part in (known, rows)
+    )
+    data = data.reshape(-1, known.shape[1])
     data = data[np.lexsort(data.T)]  # the same model whatever the order of rows
-    trees = fit(data[::2, 1:], data[::2, 0])
-    p, held = trees.probability(data[1::2, 1:]), data[1::2]
+    grown, held = np.concatenate([data[::2], *[known] * _KNOWN_WEIGHT]), np.concatenate([data[1::2], known])
+    trees = fit(grown[:, 1:], grown[:, 0])
+    p = trees.probability(held[:, 1:])
     thresholds = {}
     for i, kind in enumerate(KINDS):
         mine = held[:, 1] == i
         order = np.argsort(-p[mine], kind="stable")
         right = np.cumsum(held[mine, 0][order]) / np.arange(1, mine.sum() + 1)
         enough = np.flatnonzero(right >= precision)
-        thresholds[kind] = max(0.5, float(p[mine][order][enough[-1]])) if len(enough) else 2.0
+        # Halfway to the next span, since data from elsewhere may score a little lower.
+        ranked = np.append(p[mine][order], 0.0)
+        thresholds[kind] = max(0.5, float(ranked[enough[-1] :][:2].mean())) if len(enough) else 2.0
     return PersonalDataModel(trees, thresholds)
 
 
