@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,9 +90,11 @@ def _calibrated(features: np.ndarray, labels: np.ndarray, good: bytes, bad: byte
     return QualityModel(good, bad, *(tuple(map(float, v)) for v in (means, scales, weights)))
 
 
-def _dictionary(texts: list[str]) -> bytes:
+def _dictionary(texts: list[str], most_pieces: int) -> bytes:
     """A zstandard dictionary of the texts; of few texts, simply their content."""
-    pieces = [p for text in texts for p in _pieces(text.encode())[:4]]
+    pieces = [p for text in texts for p in _pieces(text.encode())]
+    if len(pieces) > most_pieces:
+        pieces = random.Random(0).sample(pieces, most_pieces)  # the same ones in every run
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:  # raised for fewer texts than it can learn from
@@ -105,6 +108,7 @@ def train_quality_model(
     text_col: str = "text",
     label_col: str = "quality",
     sample: int = 6000,
+    dictionary_pieces: int = 50_000,
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks as good (1) or bad (0).
 
@@ -113,8 +117,11 @@ def train_quality_model(
     rows that share an id one text is used, the first in order.  Only ids are
     joined and ranked to choose them, and only the chosen texts leave their
     partitions.  Half of them make the two dictionaries and the others, which
-    the dictionaries have not seen, calibrate the score.  Raises ValueError
-    unless both labels occur at least twice.
+    the dictionaries have not seen, calibrate the score.  A dictionary learns
+    from whole texts; if they have more than ``dictionary_pieces`` pieces of
+    1,000 bytes, it learns from that many, drawn evenly from all of them, which
+    bounds the memory for training.  Raises ValueError unless both labels occur
+    at least twice.
     """
     present = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).join(
         docs.select(F.col(id_col).alias("id")), "id", "left_semi"
@@ -127,7 +134,7 @@ def train_quality_model(
         texts[label] = [r["text"] or "" for r in sorted(rows.collect(), key=lambda r: r["id"])]
     if min(map(len, texts.values())) < 2:
         raise ValueError("both good and bad labelled texts are needed")
-    good, bad = (_dictionary(texts[label][::2]) for label in (1, 0))
+    good, bad = (_dictionary(texts[label][::2], dictionary_pieces) for label in (1, 0))
     unseen = [(text, label) for label in (0, 1) for text in texts[label][1::2]]
     features = _features([text for text, _ in unseen], good, bad)
     return _calibrated(features, np.array([label for _, label in unseen], dtype=float), good, bad)
