@@ -21,7 +21,8 @@ from graphloom.session import cut_lineage
 CHUNKS = 64
 _SYMBOLS = string.ascii_letters + string.digits + "+-"
 
-#: How often a chunk that recurs in a text appears in its signature at most.
+#: How often a chunk that recurs in a text gets a character of its own at most.
+#: Further repeats are merged with their neighbours into chunks of full length.
 _REPEATS = CHUNKS
 
 #: A chunk is cut after this many times the expected length, for repetitive
@@ -42,7 +43,7 @@ def _rolling(raw: np.ndarray) -> np.ndarray:
 
 
 def _signature(raw: bytes, ends: np.ndarray, level: int) -> str:
-    """One character per chunk, without further repeats of frequent chunks."""
+    """One character per chunk; further repeats of frequent chunks share characters."""
     longest = _LONGEST << level
     edges = np.append(ends + 1, len(raw)) if not len(ends) or ends[-1] < len(raw) - 1 else ends + 1
     if (np.diff(edges, prepend=0) > longest).any():
@@ -50,13 +51,31 @@ def _signature(raw: bytes, ends: np.ndarray, level: int) -> str:
         edges = np.concatenate([np.append(np.arange(a + longest, b, longest), b) for a, b in zip(starts, edges)])
     edges = edges.tolist()
     chunks = [zlib.crc32(raw[start:end]) for start, end in zip([0, *edges], edges)]
-    if len(set(chunks)) < len(chunks):
-        seen: dict[int, int] = {}
-        for i, chunk in enumerate(chunks):
-            seen[chunk] = seen.get(chunk, 0) + 1
-            if seen[chunk] > _REPEATS:
-                chunks[i] = -1
-    return "".join([_SYMBOLS[chunk >> 26] for chunk in chunks if chunk >= 0])
+    if len(chunks) - len(set(chunks)) >= _REPEATS:
+        edges = _merged_repeats(edges, chunks, longest)
+        chunks = [zlib.crc32(raw[start:end]) for start, end in zip([0, *edges], edges)]
+    return "".join([_SYMBOLS[chunk >> 26] for chunk in chunks])
+
+
+def _merged_repeats(edges: list[int], chunks: list[int], longest: int) -> list[int]:
+    """The ends of the chunks after merging neighbours that are further repeats.
+
+    Merged chunks have at most ``longest`` bytes.  So the signature shows all of
+    a repetitive text, and how long it is, but stays short.
+    """
+    seen: dict[int, int] = {}
+    merged: list[int] = []
+    begin, is_open = 0, False
+    for start, end, chunk in zip([0, *edges], edges, chunks):
+        seen[chunk] = seen.get(chunk, 0) + 1
+        repeated = seen[chunk] > _REPEATS
+        if repeated and is_open and end - begin <= longest:
+            merged[-1] = end
+        else:
+            merged.append(end)
+            begin = start
+        is_open = repeated
+    return merged
 
 
 def fingerprint(text: str) -> str:

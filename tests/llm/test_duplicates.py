@@ -117,6 +117,17 @@ def test_piecewise_fingerprints_tell_edits_from_other_texts(spark):
     assert piecewise_hash.fingerprint_with_edits(_docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_piecewise_fingerprints_show_number_and_order_of_repeats():
+    """Both lines are made up, and have a place where chunks end."""
+    one, two = "hbhhdhbhddbfcghfa  fdfhehfd dfaeagaabbed\n", "d gbfbgfha chdhaae eebedhgebb fchbehaaab\n"
+    for line in (one, two):
+        prints = [piecewise_hash.fingerprint(line * n) for n in (600, 601, 700)]
+        assert len(set(prints)) == 3
+        assert max(map(len, prints)) < 200
+    first = (one + two) * 200
+    assert piecewise_hash.fingerprint(first + one * 50 + two * 50) != piecewise_hash.fingerprint(first + two * 50 + one * 50)
+
+
 def test_site_boilerplate_goes_and_content_stays(spark):
     pages = [
         (i, f"https://User@Site.example:80/p{i}", f"<nav>Menu</nav><p>Story {i}</p><script>x</script><footer>Fish &amp; Co</footer>")
