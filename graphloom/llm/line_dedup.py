@@ -38,15 +38,15 @@ def drop_site_boilerplate(
     url_col: str = "url",
     html_col: str = "html",
     most_share: float = 0.3,
-    least_pages: int = 3,
+    least_pages: int = 2,
 ) -> DataFrame:
     """Drop the lines that stand on a large share of their site's pages.
 
     Returns one row per page: ``(page_id, host, host_pages, n_lines, n_dropped,
     text)``, where ``text`` holds the lines that stay.  A line goes if more
     than ``most_share`` of its host's pages contain it, and at least
-    ``least_pages`` of them: on a site of one or two pages nothing can be
-    called repeated.  NULL pages have no lines; pages without a host form a
+    ``least_pages`` of them: on a site of one page nothing can be called
+    repeated.  NULL pages have no lines; pages without a host form a
     site of their own.
 
     Pages per line are counted with map-side combining, so a site with a third

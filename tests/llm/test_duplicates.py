@@ -140,3 +140,13 @@ def test_site_boilerplate_goes_and_content_stays(spark):
     assert [found[i].text for i in range(6)] == [f"Story {i}" for i in range(6)]
     assert (found[0].host, found[0].host_pages, found[0].n_lines, found[0].n_dropped) == ("site.example", 6, 3, 2)
     assert (found[10].text, found[11].text, found[12].text) == ("Menu", "", "Menu")
+
+
+def test_the_share_of_pages_decides_on_small_sites_too(spark):
+    pages = [(i, "http://two.example/", f"<p>Story {i}</p><p>Footer</p>") for i in range(2)]
+    pages += [(10 + i, "http://six.example/", f"<p>Story {i}</p>" + "<p>Footer</p>" * (i < 2)) for i in range(6)]
+    pages += [(20 + i, "http://seven.example/", f"<p>Story {i}</p>" + "<p>Twice</p>" * (i < 2)) for i in range(7)]
+    rows = line_dedup.drop_site_boilerplate(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    text = {r.page_id: r.text for r in rows.collect()}
+    assert (text[0], text[1], text[10], text[11]) == ("Story 0", "Story 1", "Story 0", "Story 1")
+    assert text[20] == "Story 0\nTwice"
