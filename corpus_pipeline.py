@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return byte_bpe.encode_texts(docs, corpus_jobs.multilingual_vocabulary())
+    """Token ids of every document of the mix, and where in the text they start."""
+    return byte_bpe.encode_texts(docs, corpus_jobs.multilingual_vocabulary(), with_starts=True)
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from graphloom.llm import byte_bpe, token_blocks, token_counts
+from graphloom.llm import byte_bpe, corpus_jobs, token_blocks, token_counts
 from graphloom.llm.word_pieces import BYTE_LEVEL, character_classes, splitter, tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,6 +53,15 @@ def test_encoding_equals_the_rank_library_and_decodes_to_the_text(spark, ranks):
         assert row.token_starts == library.decode_with_offsets(row.token_ids)[1]
 
 
+def test_encoded_documents_include_where_tokens_start(spark, ranks, tmp_path):
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    _docs(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = corpus_jobs.encoded_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, text in zip(rows, TEXTS, strict=True):
+        starts = library.decode_with_offsets(library.encode_ordinary(text or ""))[1]
+        assert row.starts_sha256 == hashlib.sha256(",".join(map(str, starts)).encode()).hexdigest()
+
+
 def test_pieces_agree_for_every_character(ranks):
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     ids_of = byte_bpe.piece_ids(byte_bpe.tokenizer_from_ranks(ranks))
