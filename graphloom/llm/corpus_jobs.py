@@ -19,10 +19,12 @@ from graphloom.llm import (
     personal_data,
     piecewise_hash,
     quality,
+    ranked_search,
     simhash,
     source_mixing,
     token_blocks,
     token_counts,
+    vantage_search,
 )
 from graphloom.llm.word_pieces import tokenizer_file
 from graphloom.session import fresh_dir
@@ -146,3 +148,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds 2,048 tokens."""
     vocabulary = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
     return token_counts.count_tokens(documents(spark, data_dir), vocabulary)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.search_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings nearest to every twentieth one."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return vantage_search.nearest_vectors(embeddings, F.col("vec_id") % 20 == 0)
