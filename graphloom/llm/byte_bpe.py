@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import json
 import re
 from collections.abc import Callable, Iterator
@@ -109,6 +110,13 @@ def token_starts(text: str, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return character[np.cumsum(sizes[ids]) - sizes[ids]]
 
 
+def _token_sizes(known: dict[int, bytes]) -> np.ndarray:
+    """Byte length per token id."""
+    sizes = np.zeros(max(known, default=0) + 1, dtype=np.int64)
+    sizes[list(known)] = [len(b) for b in known.values()]
+    return sizes
+
+
 def encode_texts(
     docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", with_starts: bool = False
 ) -> DataFrame:
@@ -122,9 +130,7 @@ def encode_texts(
 
     def start():
         ids_of = text_encoder(vocabulary, classes)
-        known = token_bytes(vocabulary)
-        sizes = np.zeros(max(known, default=0) + 1, dtype=np.int64)
-        sizes[list(known)] = [len(b) for b in known.values()]
+        sizes = _token_sizes(token_bytes(vocabulary))
 
         def encode(texts: list[str]) -> list:
             encoded = [ids_of(text) for text in texts]
@@ -165,3 +171,33 @@ def decode_tokens(
                 yield record_batch([*part.columns, texts], schema)
 
     return encoded.mapInArrow(run, schema)
+
+
+def round_trip_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every whole text and decode it again, and return what it takes to compare.
+
+    ``(doc_id, n_tokens, ids_sha256, decoded_sha256, starts_sha256)``: digests
+    of the decimal token ids joined by commas, of the bytes that they decode
+    to, which are the text's, and of the character positions where the tokens
+    start, joined like the ids.  One pass does it all, so no token leaves the
+    task.  NULL texts count as empty; repeated rows stay.
+    """
+    classes = character_classes()
+
+    def start():
+        ids_of, known = text_encoder(vocabulary, classes), token_bytes(vocabulary)
+        sizes = _token_sizes(known)
+        joined = lambda numbers: hashlib.sha256(",".join(map(str, numbers.tolist())).encode()).hexdigest()
+
+        def digests(texts: list[str]) -> list:
+            rows = []
+            for text in texts:
+                ids = np.frombuffer(ids_of(text), dtype="<u4")
+                decoded = hashlib.sha256(b"".join(map(known.__getitem__, ids.tolist()))).hexdigest()
+                rows.append((len(ids), joined(ids), decoded, joined(token_starts(text, ids, sizes))))
+            return list(map(list, zip(*rows)))
+
+        return digests
+
+    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string, starts_sha256 string"
+    return map_texts(docs, id_col, text_col, fields, start)

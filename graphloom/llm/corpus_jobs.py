@@ -41,22 +41,8 @@ def multilingual_vocabulary() -> str:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document and decode it again: token count and three digests.
-
-    ``ids_sha256`` is of the decimal token ids joined by commas,
-    ``decoded_sha256`` of the bytes that they decode to, which are the text's,
-    and ``starts_sha256`` of the character positions where the tokens start,
-    joined like the ids.
-    """
-    vocabulary = multilingual_vocabulary()
-    encoded = byte_bpe.encode_texts(documents(spark, data_dir), vocabulary, with_starts=True)
-    return byte_bpe.decode_tokens(encoded, vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.sha2(F.array_join(F.col("token_starts").cast("array<string>"), ","), 256).alias("starts_sha256"),
-    )
+    """Encode every document and decode it again: token count and three digests."""
+    return byte_bpe.round_trip_digests(documents(spark, data_dir), multilingual_vocabulary())
 
 
 def is_held_out(doc_id: Column) -> Column:

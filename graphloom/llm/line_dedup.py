@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from graphloom.session import cut_lineage
 
-_UNSEEN = r"(?is)<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>"
+#: What has no end lasts to the end of the page, as in a browser.  So no pattern
+#: looks at a character twice, however broken the page.
+_UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|noscript|template)\b.*?(?:</\1\s*>|\z)"
 _LINE_TAGS = (
     r"(?i)</?(address|article|aside|blockquote|body|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|html|li"
-    r"|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
+    r"|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*(?:>|\z)"
 )
+_OTHER_TAGS = r"<[A-Za-z/!?][^>]*(?:>|\z)"
 #: Character references of ordinary text; the ampersand comes last.
 _REFERENCES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&copy;": "©", "&middot;": "·", "&amp;": "&"}
 
@@ -25,7 +28,7 @@ def url_host(url: Column) -> Column:
 def html_lines(html: Column) -> Column:
     """The visible lines of an HTML page: trimmed, without empty ones."""
     text = F.regexp_replace(F.coalesce(html.cast("string"), F.lit("")), _UNSEEN, "\n")
-    text = F.regexp_replace(F.regexp_replace(text, _LINE_TAGS, "\n"), r"<[^>]*>", "")
+    text = F.regexp_replace(F.regexp_replace(text, _LINE_TAGS, "\n"), _OTHER_TAGS, "")
     for reference, character in _REFERENCES.items():
         text = F.replace(text, F.lit(reference), F.lit(character))
     lines = F.transform(F.split(text, "[\n\r]+"), lambda line: F.trim(line))

@@ -121,7 +121,8 @@ def train_quality_model(
     from whole texts; if they have more than ``dictionary_pieces`` pieces of
     1,000 bytes, it learns from that many, drawn evenly from all of them, which
     bounds the memory for training.  Raises ValueError unless both labels occur
-    at least twice.
+    at least twice; only a table without documents, where there is nothing to
+    score either, needs no labels.
     """
     present = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).join(
         docs.select(F.col(id_col).alias("id")), "id", "left_semi"
@@ -132,6 +133,8 @@ def train_quality_model(
         texts_of = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         rows = texts_of.join(F.broadcast(chosen), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
         texts[label] = [r["text"] or "" for r in sorted(rows.collect(), key=lambda r: r["id"])]
+    if docs.isEmpty():
+        return QualityModel(b"", b"", (0.0,), (1.0,), (0.0, 0.0))
     if min(map(len, texts.values())) < 2:
         raise ValueError("both good and bad labelled texts are needed")
     good, bad = (_dictionary(texts[label][::2], dictionary_pieces) for label in (1, 0))
@@ -154,7 +157,10 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 
 def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, whose text scores ``threshold`` or more."""
+    """The rows of ``docs``, columns unchanged, whose text scores ``threshold`` or more.
+
+    A NULL text scores like an empty one.
+    """
     def run(batches):
         for part in text_slices(batches, text_col):
             texts = [text or "" for text in part.column(text_col).to_pylist()]

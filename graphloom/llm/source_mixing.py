@@ -45,7 +45,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
     The windows here see one row per source, never documents.
     """
-    order = Window.orderBy(F.col("source_size") / F.col("weight"), "key")
+    place_in_order = F.struct(F.col("source_size") / F.col("weight"), "key")
+    order = Window.orderBy(place_in_order)
     limit = F.col("source_size") * MOST_COPIES
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -53,7 +54,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     left = F.sum("source_size").over(everyone) - F.coalesce(F.sum(limit).over(before), F.lit(0))
     rated = sizes.withColumn("rate", left / F.sum("weight").over(after))
     free = F.when(F.col("rate") * F.col("weight") <= limit, F.col("rate"))
-    first_free = F.min_by(free, F.when(free.isNotNull(), F.col("source_size") / F.col("weight"))).over(everyone)
+    first_free = F.min_by(free, F.when(free.isNotNull(), place_in_order)).over(everyone)
     return rated.select(
         *sizes.columns, F.least(limit.cast("double"), F.coalesce(first_free, F.lit(0.0)) * F.col("weight")).alias("target")
     )
@@ -194,6 +195,7 @@ def mix_sources(
 
 
 def sized_documents(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """``(doc_id, key, size, place)`` per document: its source's key, word count and place."""
     return docs.select(
         F.col(id_col).alias("doc_id"),
         source_key(F.col(source_col)).alias("key"),

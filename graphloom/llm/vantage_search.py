@@ -28,7 +28,7 @@ from graphloom.llm.samples import hash_sample
 from graphloom.session import cut_lineage
 
 #: Share of the k-th best distance within which the other side of a split is searched.
-REACH = 0.15
+REACH = 0.2
 
 #: Vectors that one shard's tree takes, and queries that search it together.
 SHARD_VECTORS = 10_000

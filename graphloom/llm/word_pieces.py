@@ -75,15 +75,19 @@ class PieceMemory(dict):
     """What ``compute`` gives for a piece, remembered for up to ``limit`` pieces.
 
     Natural text repeats most of its words, so a task computes each of them
-    about once.  A full memory is emptied; only speed depends on the limit.
+    about once.  Pieces of more than ``longest`` characters, such as encoded
+    images, seldom come again and are not remembered, which bounds the memory
+    in bytes.  A full memory is emptied; only speed depends on the limits.
     """
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 500_000):
+    def __init__(self, compute: Callable[[str], object], limit: int = 200_000, longest: int = 64):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.longest = compute, limit, longest
 
     def __missing__(self, piece: str) -> object:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[piece] = self.compute(piece)
+        value = self.compute(piece)
+        if len(piece) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[piece] = value
         return value

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -142,6 +143,15 @@ def test_site_boilerplate_goes_and_content_stays(spark):
     assert (found[10].text, found[11].text, found[12].text) == ("Menu", "", "Menu")
 
 
+@pytest.mark.parametrize("part", ["<!--", "<script>", "<p", "<", "</p", "<head>", "<title", "</script "])
+def test_broken_pages_take_linear_time(spark, part):
+    page = "<p>Story</p>" + part * (1_000_000 // len(part))
+    pages = spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")
+    started = time.monotonic()
+    assert line_dedup.drop_site_boilerplate(pages).first().text.startswith("Story")
+    assert time.monotonic() - started < 20
+
+
 def test_the_share_of_pages_decides_on_small_sites_too(spark):
     pages = [(i, "http://two.example/", f"<p>Story {i}</p><p>Footer</p>") for i in range(2)]
     pages += [(10 + i, "http://six.example/", f"<p>Story {i}</p>" + "<p>Footer</p>" * (i < 2)) for i in range(6)]
