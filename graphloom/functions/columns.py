@@ -90,3 +90,9 @@ def join_names(left: Column | str, right: Column | str, sep: str = " ") -> Colum
 def utc_date(time: Column | str) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
+
+
+def wall_clock_micros(time: Column | str) -> Column:
+    """Microseconds from 1970 to a timestamp without time zone, whatever the session's zone."""
+    since = _col(time) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import cut_lineage, fresh_dir
+from graphloom.session import cut_lineage, cut_lineage_hashed, discard
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -31,43 +29,38 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
         .distinct()
     )
-    edges, state = _written(edges)
+    edges, state = cut_lineage_hashed(edges, "components")
     while state[0]:
-        edges = _point_at_smallest_neighbour(edges)
-        edges = _point_at_smallest_below(edges)
-        edges, new_state = _written(edges)
+        moved, moves = _point_at_smallest_neighbour(edges)
+        linked = cut_lineage(moved, "component-links")
+        lowered, lowest = _point_at_smallest_below(linked)
+        previous = edges
+        edges, new_state = cut_lineage_hashed(lowered, "components")
+        for superseded in (previous, moves, linked, lowest):
+            discard(superseded)
         if new_state == state:
             break
         state = new_state
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _point_at_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    """For every vertex, link its larger neighbours to its smallest neighbour."""
+def _point_at_smallest_neighbour(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For every vertex, link its larger neighbours to its smallest neighbour.
+
+    Returns the links, and the written table that they are computed from.
+    """
     both_ways = edges.select("low", "high").union(edges.select("high", "low")).toDF("node", "other")
     nearest = both_ways.groupBy("node").agg(F.min("other").alias("other"))
     moves = cut_lineage(nearest.where("other < node"), "component-moves")
-    return (
-        edges.join(moves, F.col("low") == F.col("node"), "left")
-        .select("high", F.coalesce("other", "low").alias("low"))
-        .distinct()
-    )
+    moved = edges.join(moves, F.col("low") == F.col("node"), "left").select("high", F.coalesce("other", "low").alias("low"))
+    return moved.distinct(), moves
 
 
-def _point_at_smallest_below(edges: DataFrame) -> DataFrame:
-    """For every vertex, link it and its smaller neighbours to the smallest of them."""
-    edges = cut_lineage(edges, "component-links")
+def _point_at_smallest_below(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For every vertex, link it and its smaller neighbours to the smallest of them.
+
+    Returns the links, and the written table that they are computed from.
+    """
     lowest = cut_lineage(edges.groupBy("high").agg(F.min("low").alias("root")), "component-roots")
     rest = edges.join(lowest, "high").where("low != root").select(F.col("low").alias("high"), "root")
-    return lowest.union(rest).toDF("high", "low").distinct()
-
-
-def _written(edges: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
-    """Write the links; return them read back with their count and checksum."""
-    observation = Observation(f"components-{uuid.uuid4().hex}")
-    checksum = F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
-    measured = edges.observe(observation, F.count(F.lit(1)).alias("n"), checksum.alias("sum"))
-    path = fresh_dir(edges.sparkSession, "components")
-    measured.write.parquet(path)
-    seen = observation.get
-    return edges.sparkSession.read.schema(edges.schema).parquet(path), (seen["n"], seen["sum"])
+    return lowest.union(rest).toDF("high", "low").distinct(), lowest

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from graphloom.session import input_key, job_dir
 from graphloom.sources import staging
 from graphloom.sources.tables import table_path
-from graphloom.streaming import follower_counts, line_ingest
+from graphloom.streaming import follower_counts, line_ingest, user_sessions
 
 
 def _files_of(data_dir: str, table: str) -> str:
@@ -66,3 +66,11 @@ def streamed_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = line_ingest.follow_lines_stream(spark, _files_of(data_dir, "follow_lines"))
     line_ingest.run_ingest(stream, f"{base}/out", f"{base}/checkpoint")
     return line_ingest.read_edges(spark, f"{base}/out").select("line_id", "id", "follower_id")
+
+
+def streamed_user_sessions(spark: SparkSession, data_dir: str, gap: int = user_sessions.GAP) -> DataFrame:
+    """Every user's sessions, kept up to date while events stream in."""
+    base = _continued(spark, f"stream_sessions_{gap}", data_dir, "events")
+    stream = user_sessions.events_stream(spark, _files_of(data_dir, "events"))
+    user_sessions.run_user_sessions(stream, f"{base}/out", f"{base}/checkpoint", gap)
+    return user_sessions.read_sessions(spark, f"{base}/out")

@@ -127,3 +127,19 @@ def cut_lineage_counting(df: DataFrame, flag: Column, name: str = "stage") -> tu
     measured.write.parquet(path)
     n = observation.get["n"] or 0
     return _read_scratch(df, path), int(n)
+
+
+def cut_lineage_hashed(df: DataFrame, name: str = "stage") -> tuple[DataFrame, tuple[int, int | None]]:
+    """:func:`cut_lineage`, also returning the number of rows and their checksum.
+
+    Both are observed during the write.  Two rounds with equal ones hold the
+    same rows, in whatever order, so an iterative job knows when nothing
+    changes any more.
+    """
+    observation = Observation(f"{name}-{uuid.uuid4().hex}")
+    checksum = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    measured = df.observe(observation, F.count(F.lit(1)).alias("n"), checksum.alias("sum"))
+    path = fresh_dir(df.sparkSession, name)
+    measured.write.parquet(path)
+    seen = observation.get
+    return _read_scratch(df, path), (seen["n"] or 0, seen["sum"])

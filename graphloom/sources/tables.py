@@ -76,6 +76,17 @@ CENTROIDS = T.StructType(
     ]
 )
 
+EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "follows": FOLLOWS,
     "follow_lines": FOLLOW_LINES,
@@ -86,6 +97,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "measurements": MEASUREMENTS,
     "points": POINTS,
     "centroids": CENTROIDS,
+    "events": EVENTS,
+    "signed_edges": WEIGHTED_EDGES,
 }
 
 
@@ -132,3 +145,11 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "centroids")
+
+
+def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "events")
+
+
+def signed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "signed_edges")

@@ -20,6 +20,8 @@ TABLES = [
     "measurements",
     "points",
     "centroids",
+    "events",
+    "signed_edges",
 ]
 
 
