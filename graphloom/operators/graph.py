@@ -173,15 +173,18 @@ def split_keys(edges: DataFrame, key: str, per_part: int = DEFAULT_TARGETS_PER_B
 class SpreadEdges:
     """Edges with a multiplicity, their sources split into salt buckets.
 
-    ``pairs``: ``(src, salt, dst, mult, ...)``, hash-partitioned on
-    ``(src, salt)``; when persisted, joins on that key reuse the layout and
-    never shuffle the edges again.
+    ``pairs``: ``(src, salt, dst, mult, ...)``, hash-partitioned on ``keys``;
+    when persisted, joins on them reuse the layout and never shuffle the edges
+    again.
     ``sources``: ``(id, outdeg, n_salt)``, one row per source.
+    ``keys``: source and salt, or the source alone if none had to be split.
+    Values that an aggregate by vertex gives then need no shuffle either.
     """
 
     pairs: DataFrame
     sources: DataFrame
     cached: tuple[DataFrame, ...] = ()
+    keys: tuple[str, ...] = ("src", "salt")
 
     @classmethod
     def build(
@@ -229,12 +232,13 @@ class SpreadEdges:
         )
         if num_partitions is None:
             num_partitions = _pair_partitions(edges.sparkSession, n_pairs)
-        salted = salted.repartition(num_partitions, "src", "salt")
+        keys = ("src",) if persist and split.isEmpty() else ("src", "salt")
+        salted = salted.repartition(num_partitions, *keys)
         if not persist:
             return cls(pairs=salted, sources=sources)
         salted = salted.persist()
         salted.count()
-        return cls(pairs=salted, sources=sources, cached=(salted, fanout))
+        return cls(pairs=salted, sources=sources, cached=(salted, fanout), keys=keys)
 
     def join_sources(self, values: DataFrame, hash_on_values: bool = False) -> DataFrame:
         """Join per-source rows ``(id, n_salt, ...)`` to their out-edge pairs.
@@ -246,16 +250,13 @@ class SpreadEdges:
         frontier is better left to adaptive execution, which broadcasts it.
         """
         value_cols = [c for c in values.columns if c not in ("id", "n_salt")]
-        fanned = values.select(
-            F.col("id").alias("src"),
-            F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
-            *value_cols,
-        )
+        salt = [F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt")] if "salt" in self.keys else []
+        fanned = values.select(F.col("id").alias("src"), *salt, *value_cols)
         if hash_on_values:
             # every vertex sends: build the hash table on the vertex-sized
             # side, so the cached edges are neither shuffled nor sorted
             fanned = fanned.hint("shuffle_hash")
-        return fanned.join(self.pairs, ["src", "salt"])
+        return fanned.join(self.pairs, list(self.keys))
 
     def send(self, values: DataFrame, value_col: str) -> DataFrame:
         """Send each source's ``value_col`` along its edges, times multiplicity.
