@@ -19,6 +19,9 @@ all edges in the first round) sends, messages are merged per target, and
 only the receivers update.  The loop ends when no edge sends or after
 ``max_iter`` rounds.  The vertex state is checkpointed every round.
 
+While few vertices are active, their ids are broadcast to pick their edges, and
+only those meet the state; the others are neither joined nor shuffled.
+
 An endpoint with very many edges is split: its edges are dealt out over several
 parts and its state is copied once per part, so they never meet in one task.
 """
@@ -37,6 +40,9 @@ from graphloom.session import cut_lineage, cut_lineage_counting, discard
 
 Getter = Callable[[str], Column]
 
+#: Up to this many active vertices, 8 MB of ids, are broadcast.
+MOST_BROADCAST = 1_000_000
+
 _ACTIVE = "_active"
 _MSG = "_msg"
 
@@ -72,7 +78,7 @@ def message_loop(
         return df.select(*cols, where.alias(_ACTIVE))
 
     state = cut_lineage(apply_update(vertices, initial_msg, F.lit(True)), "vertex_program")
-    rounds = 0
+    rounds, sending = 0, edges
     while rounds < max_iter + must_end:
         src_side = state.select(
             F.col("id").alias("src"),
@@ -85,7 +91,7 @@ def message_loop(
             F.col(_ACTIVE).alias("_d_active"),
         )
         triplets = (
-            edges.join(_copied(src_side, sources, "src"), ["src", "_src_part"])
+            sending.join(_copied(src_side, sources, "src"), ["src", "_src_part"])
             .join(_copied(dst_side, targets, "dst"), ["dst", "_dst_part"])
             .where(F.col("_s_active") | F.col("_d_active"))
         )
@@ -113,9 +119,20 @@ def message_loop(
             break
         if rounds > max_iter:
             raise NoConvergence(f"edges still send messages after {max_iter} rounds")
+        active = state.where(_ACTIVE).select("id")
+        sending = edges_of_few(edges, active) if receivers <= MOST_BROADCAST else edges
     return state.drop(_ACTIVE)
 
 
+def edges_of_few(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges that begin or end at one of a few ``vertices``, found without a shuffle."""
+    near = edges
+    for end in ("src", "dst"):
+        marked = vertices.select(F.col("id").alias(end), F.lit(True).alias(f"_{end}_near"))
+        near = near.join(F.broadcast(marked), end, "left")
+    return near.where("_src_near or _dst_near").select(edges.columns)
+
+
 def _parted(edges: DataFrame, split: DataFrame, key: str, other: str) -> DataFrame:
     """Edges with the part of their ``key`` endpoint that they belong to."""
     part = F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1))).cast("int")

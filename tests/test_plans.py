@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from graphloom.operators import degree
+from graphloom.operators import degree, message_loop
 from graphloom.plans import follower_stats, rank_jobs, staff_jobs, traversal_jobs
 
 
@@ -47,3 +47,11 @@ def test_no_python_evaluation_in_operators(spark, sf0001):
 def test_histogram_combines_before_shuffle(spark, sf0001):
     plan = plan_text(follower_stats.follows_degree_histogram(spark, sf0001))
     assert plan.count("HashAggregate") >= 4
+
+
+def test_edges_of_few_vertices_are_found_without_a_shuffle(spark):
+    edges = spark.createDataFrame([(1, 2, 0.5), (2, 3, 1.0), (3, 1, 2.0), (4, 4, 0.0), (5, 1, 1.0)], "src long, dst long, weight double")
+    near = message_loop.edges_of_few(edges, spark.createDataFrame([(1,), (9,)], "id long"))
+    assert near.columns == edges.columns
+    assert sorted((r.src, r.dst) for r in near.collect()) == [(1, 2), (3, 1), (5, 1)]
+    assert "hashpartitioning" not in plan_text(near)
