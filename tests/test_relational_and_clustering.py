@@ -15,11 +15,11 @@ from graphloom.sources import tables
 @pytest.fixture(scope="module")
 def staff(spark):
     emp = spark.createDataFrame(
-        [("Smith", 1, "23 Park Ave"), ("Jones", 2, "100 Main St"), ("Mary", 1, "35 S. Center Str"),
+        [("Okafor", 1, "4 Mill Lane"), ("Lindqvist", 2, "77 Harbour Rd"), ("Marchetti", 1, "9 Orchard Way"),
          ("Null Dept", None, "nowhere"), ("Lost", 9, "x")],
         "name string, dno int, address string",
     )
-    dep = spark.createDataFrame([("CSE", 1), ("EE", 2), ("EE2", 2), ("Nobody", None)], "name string, dno int")
+    dep = spark.createDataFrame([("Optics", 1), ("Acoustics", 2), ("Acoustics2", 2), ("Nobody", None)], "name string, dno int")
     return emp, dep
 
 
@@ -28,7 +28,7 @@ def test_join_multiplies_and_skips_null_keys(staff):
     dep = dep.withColumnRenamed("name", "department_name")
     for strategy in (None, "broadcast", "merge", "shuffle_hash"):
         got = sorted((r["name"], r["department_name"]) for r in relational.equi_join(emp, dep, "dno", strategy).collect())
-        assert got == [("Jones", "EE"), ("Jones", "EE2"), ("Mary", "CSE"), ("Smith", "CSE")]
+        assert got == [("Lindqvist", "Acoustics"), ("Lindqvist", "Acoustics2"), ("Marchetti", "Optics"), ("Okafor", "Optics")]
 
 
 def test_broadcast_falls_back_when_too_large(spark, staff, monkeypatch):
@@ -54,8 +54,8 @@ def test_cogroup_lists(staff):
         r["dno"]: (sorted(tuple(x) for x in r["employees"]), sorted(r["departments"]))
         for r in relational.cogroup(emp, dep, "dno", ["name", "address"], ["name"], "employees", "departments").collect()
     }
-    assert got[1] == ([("Mary", "35 S. Center Str"), ("Smith", "23 Park Ave")], ["CSE"])
-    assert got[2] == ([("Jones", "100 Main St")], ["EE", "EE2"])
+    assert got[1] == ([("Marchetti", "9 Orchard Way"), ("Okafor", "4 Mill Lane")], ["Optics"])
+    assert got[2] == ([("Lindqvist", "77 Harbour Rd")], ["Acoustics", "Acoustics2"])
     assert got[9] == ([("Lost", "x")], [])
     assert None not in got
 
