@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators import relational
-from graphloom.session import input_key, job_dir
+from graphloom.operators.medians import exact_medians
+from graphloom.session import cut_lineage, input_key, job_dir
 from graphloom.sources import sinks, staging, tables
 from graphloom.sources.delimited import line_is_valid, parse_fields
 
@@ -14,6 +15,14 @@ GROUP_SUM_SQL = "SELECT measure_key, sum(value) AS total FROM measurements GROUP
 
 GROUP_AVG_SQL = "SELECT measure_key, avg(value) AS avg_value FROM measurements GROUP BY measure_key"
 
+OUTLIERS_SQL = """
+WITH r AS (SELECT measure_key, value FROM measurements WHERE isfinite(value)),
+m AS (SELECT measure_key, median(value) AS median FROM r GROUP BY measure_key),
+s AS (SELECT measure_key, median(abs(value - median)) AS spread FROM r JOIN m USING (measure_key) GROUP BY measure_key)
+SELECT measure_key, value, median, spread FROM r JOIN m USING (measure_key) JOIN s USING (measure_key)
+WHERE 0.6745::DOUBLE * abs(value - median) > 3.5::DOUBLE * spread
+"""
+
 POINT_ARITHMETIC_SQL = """
 SELECT point_id, x + y AS s, x - y AS d, x * y AS p,
        CASE WHEN y = 0 THEN NULL ELSE x / y END AS q
@@ -42,6 +51,34 @@ def measurement_means_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return sinks.read_delimited_output(spark, out, "measure_key int, avg_value double", "\t")
 
 
+#: Makes the median deviation comparable with a standard deviation.
+NORMAL_SCALE = 0.6745
+
+
+def measurement_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Readings that lie far from the usual value of their key, repeats kept.
+
+    ``median`` is a key's usual value and ``spread`` the median distance from
+    it; unlike mean and standard deviation, the outliers themselves hardly move
+    either.  With a spread of 0, every other value is an outlier.  Missing,
+    infinite and NaN readings are left out.
+    """
+    finite = tables.measurements(spark, data_dir).where("value is not null and not isnan(value) and abs(value) < double('inf')")
+    readings = finite.select(F.col("measure_key").alias("key"), "value")
+    n = F.count(F.lit(1)).alias("n")
+    counted = cut_lineage(readings.groupBy("key", "value").agg(n), "reading-counts")
+    medians = cut_lineage(exact_medians(counted), "reading-medians")
+    distance = F.abs(F.col("value") - F.col("median"))
+    distances = counted.join(medians, "key").groupBy("key", distance.alias("value")).agg(F.sum("n").alias("n"))
+    spreads = exact_medians(distances).withColumnRenamed("median", "spread")
+    usual = cut_lineage(medians.join(spreads, "key"), "usual-readings")
+    return (
+        readings.join(usual, "key")
+        .where(F.lit(NORMAL_SCALE) * distance > F.lit(float(threshold)) * F.col("spread"))
+        .select(F.col("key").alias("measure_key"), "value", "median", "spread")
+    )
+
+
 MEASUREMENT_FIELDS = (("measure_key", "int"), ("value", "double"))
 
 

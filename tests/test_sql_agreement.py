@@ -67,6 +67,7 @@ CASES = [
     (mj.measurement_totals, mj.GROUP_SUM_SQL),
     (mj.measurement_means, mj.GROUP_AVG_SQL),
     (mj.measurement_means_job, mj.GROUP_AVG_SQL),
+    (mj.measurement_outliers, mj.OUTLIERS_SQL),
     (mj.point_arithmetic, mj.POINT_ARITHMETIC_SQL),
     (cj.nearest_centroids, cj.ASSIGN_SQL),
     (cj.nearest_centroids_job, cj.ASSIGN_SQL),
@@ -74,6 +75,7 @@ CASES = [
     (fr.follow_suggestions, fr.SUGGESTIONS_SQL),
     (fr.monthly_rising_accounts, fr.RISING_ACCOUNTS_SQL),
     (fr.follower_clustering, fr.CLUSTERING_SQL),
+    (fr.follower_bursts, fr.BURSTS_SQL),
     (lj.landing_deliveries, lj.DELIVERIES_SQL),
     (lj.landing_lines_valid, lj.PARSED_VALID_SQL),
     (lj.landing_lines_nullable, lj.PARSED_NULLS_SQL),
