@@ -76,6 +76,7 @@ CASES = [
     (fr.monthly_rising_accounts, fr.RISING_ACCOUNTS_SQL),
     (fr.follower_clustering, fr.CLUSTERING_SQL),
     (fr.follower_bursts, fr.BURSTS_SQL),
+    (fr.accounts_followed_together, fr.FOLLOWED_TOGETHER_SQL),
     (lj.landing_deliveries, lj.DELIVERIES_SQL),
     (lj.landing_lines_valid, lj.PARSED_VALID_SQL),
     (lj.landing_lines_nullable, lj.PARSED_NULLS_SQL),
