@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graphloom.llm.arrow_text import list_array, map_texts, record_batch
+from graphloom.llm.arrow_text import list_array, map_texts, record_batch, row_slices
 from graphloom.session import cut_lineage
 
 #: Query texts that one pass over the documents serves.
@@ -30,6 +30,10 @@ ITEMS_PER_PASS = 500
 #: A tree takes documents until they hold this many different query terms in all.
 TERMS_PER_TREE = 4_000_000
 
+#: Its nodes hold a bound for every query term, this many in all at most, so many
+#: short documents fill a tree too.
+BOUNDS_PER_TREE = 24_000_000
+
 #: Documents with a common path that are scored together rather than split further.
 LEAF_DOCUMENTS = 64
 
@@ -228,15 +232,20 @@ def _best_of_trees(vectors: DataFrame, items: list, frequency: np.ndarray, n_doc
             if len(found):
                 yield record_batch([pa.array(np.full(len(found), item)), ids.take(pa.array(found)), pa.array(scores)], schema)
 
+    # Two neighbouring leaves hold more than LEAF_DOCUMENTS, and there are fewer inner nodes than leaves.
+    most_documents = BOUNDS_PER_TREE * LEAF_DOCUMENTS // (4 * max(1, len(rank)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, n_held = [], 0, 0
         for batch in batches:
-            held.append(batch)
-            size += len(batch.column("terms").flatten())
-            if size >= TERMS_PER_TREE:
-                yield from answers(held)
-                held, size = [], 0
-        if size:
+            for part in row_slices(batch, pc.list_value_length(batch.column("terms")), TERMS_PER_TREE):
+                held.append(part)
+                size += len(part.column("terms").flatten())
+                n_held += part.num_rows
+                if size >= TERMS_PER_TREE or n_held >= most_documents:
+                    yield from answers(held)
+                    held, size, n_held = [], 0, 0
+        if held:
             yield from answers(held)
 
     return vectors.where(F.size("terms") > 0).mapInArrow(run, schema)

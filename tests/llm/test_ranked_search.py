@@ -52,9 +52,10 @@ def _search(spark, docs, items, k):
     return sorted(map(tuple, found.collect()), key=repr)
 
 
-@pytest.mark.parametrize("tree_size", [200, 4_000_000])
-def test_equals_scoring_everything(spark, monkeypatch, tree_size):
+@pytest.mark.parametrize("tree_size,bounds", [(200, 24_000_000), (4_000_000, 24_000_000), (4_000_000, 1)])
+def test_equals_scoring_everything(spark, monkeypatch, tree_size, bounds):
     monkeypatch.setattr(ranked_search, "TERMS_PER_TREE", tree_size)
+    monkeypatch.setattr(ranked_search, "BOUNDS_PER_TREE", bounds)
     monkeypatch.setattr(ranked_search, "LEAF_DOCUMENTS", 4)
     rng = random.Random(3)
     texts = _texts(rng, 400)
@@ -85,6 +86,18 @@ def test_a_search_passes_over_hopeless_branches(monkeypatch):
     assert len(calls) <= 10 < len(tree.nodes)
 
 
+def test_trees_have_few_nodes_whatever_the_paths():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    for spread in (1, 3, 40, 5000):
+        counts = rng.integers(1, 9, 5000)
+        terms = np.concatenate([rng.choice(8 + spread, n, replace=False) for n in counts])
+        ones = np.ones(len(terms), dtype=np.int64)
+        tree = ranked_search.DocumentTree(terms, ones, counts, np.full(5000, 100), 8 + spread)
+        assert len(tree.nodes) <= 4 * 5000 / ranked_search.LEAF_DOCUMENTS
+
+
 def test_empty_tables(spark):
     assert _search(spark, [(1, "a b")], [(1, "a")], 5) == _expected([(1, "a b")], [(1, "a")], 5)
     assert _search(spark, [], [(1, "a")], 5) == []
