@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from graphloom.operators import core_numbers, reach, spanning_forest, strong_components
@@ -119,6 +120,17 @@ def test_estimated_reach_is_close_and_never_falls(spark):
     assert [found[9001, h] for h in range(1, 5)] == [1] * 4 and found[9000, 1] == 2
 
 
+def test_reach_sends_packed_sketches_to_parts_of_the_vertices(spark, monkeypatch):
+    rng = random.Random(2)
+    edges = _graph(spark, [(rng.randrange(300), rng.randrange(300)) for _ in range(900)])
+    rows = sorted(map(tuple, reach.estimated_reach(edges, 3).collect()))
+    monkeypatch.setattr(reach, "VERTICES_PER_PART", 20)
+    assert sorted(map(tuple, reach.estimated_reach(edges, 3).collect())) == rows
+    # Registers as a million vertices would leave them.
+    registers = np.array([min(40, 10 + int(rng.expovariate(0.7))) for _ in range(reach.REGISTERS)], np.uint8)
+    assert len(reach._packed(registers)) < reach.REGISTERS / 2
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_spanning_forest_equals_kruskal(spark, seed):
     rng = random.Random(seed)
