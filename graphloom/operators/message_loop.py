@@ -90,22 +90,18 @@ def message_loop(
             *[F.col(c).alias(f"_d_{c}") for c in state_cols],
             F.col(_ACTIVE).alias("_d_active"),
         )
-        triplets = (
-            sending.join(_copied(src_side, sources, "src"), ["src", "_src_part"])
-            .join(_copied(dst_side, targets, "dst"), ["dst", "_dst_part"])
-            .where(F.col("_s_active") | F.col("_d_active"))
-        )
+        asked = []
         message = send(
             lambda name: F.col(f"_s_{name}"),
             lambda name: F.col(name),
-            lambda name: F.col(f"_d_{name}"),
-        )
-        merged = (
-            triplets.select(F.col("dst").alias("id"), message.alias(_MSG))
-            .where(F.col(_MSG).isNotNull())
-            .groupBy("id")
-            .agg(merge(F.col(_MSG)).alias(_MSG))
+            lambda name: asked.append(name) or F.col(f"_d_{name}"),
         )
+        sent = sending.join(_copied(src_side, sources, "src"), ["src", "_src_part"])
+        if asked:
+            triplets = sent.join(_copied(dst_side, targets, "dst"), ["dst", "_dst_part"])
+            merged = _merged(triplets.where(F.col("_s_active") | F.col("_d_active")), message, merge)
+        else:
+            merged = _merged_by_target(sent, message, merge, state)
         joined = state.drop(_ACTIVE).join(merged, "id", "left")
         previous = state
         state, receivers = cut_lineage_counting(
@@ -124,6 +120,27 @@ def message_loop(
     return state.drop(_ACTIVE)
 
 
+def _merged(triplets: DataFrame, message: Column, merge: Callable[[Column], Column]) -> DataFrame:
+    messages = triplets.select(F.col("dst").alias("id"), message.alias(_MSG)).where(F.col(_MSG).isNotNull())
+    return messages.groupBy("id").agg(merge(F.col(_MSG)).alias(_MSG))
+
+
+def _merged_by_target(sent: DataFrame, message: Column, merge: Callable[[Column], Column], state: DataFrame) -> DataFrame:
+    """Merged messages that do not depend on the target, whose state the edges then need not meet.
+
+    An active target takes all messages, any other only those of active
+    sources.  So both are merged, and the target chooses.
+    """
+    messages = sent.select(F.col("dst").alias("id"), message.alias(_MSG), "_s_active").where(F.col(_MSG).isNotNull())
+    both = messages.groupBy("id").agg(
+        merge(F.col(_MSG)).alias("_all"),
+        merge(F.when(F.col("_s_active"), F.col(_MSG))).alias("_news"),
+        F.bool_or("_s_active").alias("_any_news"),
+    )
+    chosen = F.when(F.col(_ACTIVE), F.col("_all")).when(F.col("_any_news"), F.col("_news"))
+    return both.join(state.select("id", _ACTIVE), "id").select("id", chosen.alias(_MSG))
+
+
 def edges_of_few(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """The edges that begin or end at one of a few ``vertices``, found without a shuffle."""
     near = edges
