@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from graphloom.operators import core_numbers, reach, spanning_forest, strong_components
+from graphloom.operators.graph import SpreadEdges
 from graphloom.plans import follower_reports, weighted_jobs
 from graphloom.sources import tables
 
@@ -89,6 +90,16 @@ def test_strong_components_and_core_numbers(spark, edges):
     assert len(rows) == len(want)
 
 
+def test_only_vertices_with_news_tell_their_neighbours(spark):
+    links = _graph(spark, [(1, 2, True), (2, 1, False), (2, 3, True), (3, 2, False)], "src long, dst long, forward boolean")
+    spread = SpreadEdges.build(links, carry=("forward",))
+    state = spark.createDataFrame(
+        [(1, 1, 1, 3, False, False), (2, 1, 1, 3, True, False), (3, 1, 2, 3, False, False)],
+        "id long, n_salt int, above long, below long, new_above boolean, new_below boolean",
+    )
+    assert [tuple(r) for r in strong_components._told(spread, state).collect()] == [(3, 1, None)]
+
+
 def test_settlement_circles_of_the_odd_table(spark, odd_dir):
     edges = [tuple(r) for r in tables.signed_edges(spark, odd_dir).where("dst is not null").select("src", "dst").collect()]
     reached = _reached(edges)
