@@ -7,6 +7,7 @@ import functools
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +20,9 @@ from tokenizers import Tokenizer, models
 from graphloom.llm.arrow_text import list_array, map_texts, record_batch, row_slices
 from graphloom.llm.word_pieces import BYTE_LEVEL, PieceMemory, character_classes, splitter
 
+#: Pieces that a worker remembers, some 150 bytes each.
+PIECES_KEPT = 1_000_000
+
 
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
@@ -68,9 +72,10 @@ def piece_ids(vocabulary: str) -> PieceMemory:
 
     def encode(piece: str) -> bytes:
         spelled = piece.encode().decode("latin-1").translate(table)
-        return np.array([t.id for t in model.tokenize(spelled)], dtype="<u4").tobytes()
+        tokens = model.tokenize(spelled)
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
-    return PieceMemory(encode)
+    return PieceMemory(encode, limit=PIECES_KEPT)
 
 
 @functools.lru_cache(maxsize=2)

@@ -133,3 +133,10 @@ def test_merges_take_the_lowest_rank_first():
     assert token_counts.merges_made(list("abc"), ranks) == 2
     assert token_counts.merges_made(list("abab"), ranks) == 2
     assert token_counts.merges_made(["a"], ranks) == 0
+
+
+def test_many_different_pieces_are_remembered():
+    ids_of = byte_bpe.piece_ids(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    for number in range(250_000):
+        ids_of[f" {number}"]
+    assert " 0" in ids_of
