@@ -6,7 +6,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from graphloom.operators.communities import communities
+import numpy as np
+from pyspark.sql import functions as F
+
+from graphloom.operators import graph_parts
+from graphloom.operators.communities import _drawn, _each_alone, _news, communities
 from graphloom.plans.follower_reports import follower_communities
 from graphloom.plans.follower_stats import edges_of
 
@@ -80,3 +84,34 @@ def test_followers_are_split_as_well_as_one_after_another(spark, odd_dir):
     assert all(r["community_size"] == sizes[r["community_id"]] and r["community_id"] <= r["id"] for r in found)
     pairs = _pairs(edges)
     assert _modularity(pairs, community) >= 0.95 * _modularity(pairs, _one_after_another(pairs))
+
+
+def test_graphs_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(graph_parts, "LINKS_PER_PART", 40)
+    groups = [range(start, start + 8) for start in range(-100, 100, 10)]
+    edges = [pair for group in groups for pair in combinations(group, 2)]
+    edges += [(a[0], b[1]) for a, b in zip(groups, groups[1:])] + [(-2**63, -2**63), (2**63 - 1, -100), (-100, -99)]
+    found = communities(spark.createDataFrame(edges, "src long, dst long")).collect()
+    want = [(v, group[0], 8) for group in groups[1:] for v in group] + [(v, -100, 9) for v in [*groups[0], 2**63 - 1]]
+    assert sorted(map(tuple, found)) == sorted([*want, (-2**63, -2**63, 1)])
+
+
+def test_a_round_moves_less_than_a_row_per_link(spark, monkeypatch):
+    monkeypatch.setattr(graph_parts, "LINKS_PER_PART", 20_000)
+    rng = random.Random(5)
+    pairs = {(a, b) for a, b in (rng.sample(range(2_000), 2) for _ in range(60_000)) if a < b}
+    links = spark.createDataFrame([(a, b, 1) for a, b in sorted(pairs)], "src long, dst long, weight long")
+    parts = graph_parts.in_parts(links, len(pairs))
+    told = _news(parts, _each_alone(parts)).select(sum(F.length(c) for c in ("communities", "totals", "places")).alias("bytes"))
+    moved = told.agg(F.sum("bytes")).first()[0]
+    parts.unpersist()
+    assert 0 < moved < 2 * len(pairs)
+
+
+def test_the_same_vertices_may_move_as_by_sparks_hash(spark):
+    ids = [-(2**63), -5, 0, *range(1, 60), 2**63 - 1]
+    even = [F.pmod(F.xxhash64("id", F.lit(k)), F.lit(2)) == 0 for k in range(3)]
+    rows = spark.createDataFrame([(i,) for i in ids], "id long").select("id", F.array(*even).alias("even")).collect()
+    want = {r["id"]: r["even"] for r in rows}
+    for k in range(3):
+        assert _drawn(np.array(ids), k).tolist() == [want[i][k] for i in ids]
