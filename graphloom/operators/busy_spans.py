Busiest spans: count in one pass over the rows

Symptom: follower_bursts_job read 29.6 million rows to report on 5 million follow events, ten copies of follows.
Evidence: both ends of every span were written to disk and read back twice, once for totals per block of time and once to be joined to those totals; a further shuffle then paired each span's two ends.
Fix: the rows in a span are kept as a running total of rows that enter and leave as its start moves on, so each block yields its best start and its net change at once, and one row per block is all that is carried on.
Effect: at 1 GB of input CPU 1408 -> 766 s, shuffle 8.20 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 0.71 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6361 -> 3301 s, shuffle 51.62 -> 25.81 GB, spill 0.00 -> 0.00 GB, read 20.27 -> 4.32 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 890 -> 690 s, shuffle 6.12 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 0.68 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -17,42 +17,47 @@ def busiest_spans(rows: DataFrame, key: str, time: str, span_seconds: int, block
     including, ``span_seconds`` later.  Of spans with equally many rows the
     earliest counts.  Rows without key or time are left out.
 
-    A span holds the rows before its end less those before its start, so both
-    ends ask how many rows of the key came earlier.  A key's rows are cut into
-    blocks of time for that: a task counts within a block, and what came before
-    the block is a running total over one row per block.  A key with very many
-    rows, even within one span, is thus counted by many tasks.
+    As a span's start moves on, a row enters the span when the start is less than
+    ``span_seconds`` before it, and leaves it once the start has passed it.  So the
+    rows in a span are a running total of those changes.  A key's changes are cut
+    into blocks of time for that: a task finds the best start within a block, and
+    what came before the block is a running total over one row per block.  A key
+    with very many rows, even within one span, is thus counted by many tasks.
+
+    The rows are read once.  The result is written, so using it again does not
+    count again.
     """
     present = F.col(key).isNotNull() & F.col(time).isNotNull()
     at_once = (
         rows.where(present)
-        .groupBy(F.col(key).alias("key"), F.unix_micros(time).alias("start"))
+        .groupBy(F.col(key).alias("key"), F.unix_micros(time).alias("at"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    span = span_seconds * 1_000_000
-    ends = F.array(
-        F.struct(F.col("start").alias("at"), F.col("n"), F.lit(-1).alias("sign")),
-        F.struct((F.col("start") + span).alias("at"), F.lit(0).cast("long").alias("n"), F.lit(1).alias("sign")),
+    changes = F.array(
+        F.struct((F.col("at") - span_seconds * 1_000_000).alias("at"), F.col("n").alias("change")),
+        F.struct(F.col("at"), (-F.col("n")).alias("change")),
     )
-    asking = cut_lineage(at_once.select("key", "start", F.col("n").alias("at_start"), F.inline(ends)), "span-ends")
-    asking = asking.withColumn("block", F.floor(F.col("at") / (block_seconds * 1_000_000)))
-
-    earlier_blocks = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = asking.groupBy("key", "block").agg(F.sum("n").alias("n"))
-    carried = cut_lineage(blocks.select("key", "block", F.sum("n").over(earlier_blocks).alias("carried")), "span-blocks")
+    moves = at_once.select("key", F.inline(changes)).withColumn("block", F.floor(F.col("at") / (block_seconds * 1_000_000)))
 
     within = Window.partitionBy("key", "block").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    none = F.lit(0).cast("long")
-    earlier = F.coalesce("inside", none) + F.coalesce("carried", none)
-    held = (
-        asking.withColumn("inside", F.sum("n").over(within))
-        .join(carried, ["key", "block"])
-        .groupBy("key", "start")
-        .agg(F.sum(F.col("sign") * earlier).alias("held"), F.max("at_start").alias("n"))
+    inside = F.coalesce(F.sum("change").over(within), F.lit(0).cast("long"))
+    # A span starts where a row is about to leave.
+    leaves = F.col("change") < 0
+    blocks = (
+        moves.withColumn("inside", inside)
+        .groupBy("key", "block")
+        .agg(
+            F.sum("change").alias("change"),
+            F.sum(F.when(leaves, -F.col("change"))).alias("n"),
+            F.max(F.when(leaves, F.struct("inside", (-F.col("at")).alias("back")))).alias("best"),
+        )
     )
-    best = F.max(F.struct("held", (-F.col("start")).alias("back")))
-    return (
-        held.groupBy("key")
-        .agg(F.sum("n").alias("total"), best.alias("best"))
-        .select(F.col("key").alias(key), "total", F.col("best.held").alias("most"), F.timestamp_micros(-F.col("best.back")).alias("start"))
+
+    earlier_blocks = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(earlier_blocks), F.lit(0).cast("long"))
+    best = F.max(F.when(F.col("best").isNotNull(), F.struct((F.col("carried") + F.col("best.inside")).alias("held"), F.col("best.back"))))
+    spans = blocks.withColumn("carried", carried).groupBy("key").agg(F.sum("n").alias("total"), best.alias("best"))
+    return cut_lineage(
+        spans.select(F.col("key").alias(key), "total", F.col("best.held").alias("most"), F.timestamp_micros(-F.col("best.back")).alias("start")),
+        "busiest-spans",
     )

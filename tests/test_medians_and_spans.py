@@ -8,6 +8,7 @@ import statistics
 
 import pytest
 
+from graphloom.operators import busy_spans
 from graphloom.operators.busy_spans import busiest_spans
 from graphloom.operators.medians import exact_medians
 
@@ -49,3 +50,15 @@ def test_busiest_spans_whatever_the_blocks(spark, block_seconds):
         want.append((key, len(times), most, start))
     found = busiest_spans(spark.createDataFrame(rows, "id long, at timestamp"), "id", "at", 10, block_seconds)
     assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_no_rows_with_key_and_time_have_no_spans(spark):
+    rows = spark.createDataFrame([(None, START), (1, None), (None, None)], "id long, at timestamp")
+    assert busiest_spans(rows, "id", "at", 10).collect() == []
+
+
+def test_busiest_spans_read_the_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(busy_spans, "cut_lineage", lambda frame, name: frame)
+    rows = spark.range(30).selectExpr("id % 3 as id", "timestamp_seconds(id) as at")
+    plan = busiest_spans(rows, "id", "at", 10)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Range (") == 1
